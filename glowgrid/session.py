@@ -76,3 +76,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "rdd") if "://" not in root else root + "/rdd")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage of multi-stage jobs: later stages plan against the
+    stored rows instead of re-deriving them, and a lost executor recomputes
+    nothing before the checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
