@@ -52,7 +52,8 @@ def signed_quantity(tx_type="transaction_type", qty="quantity") -> F.Column:
 
 
 def distinct_movements(transactions: DataFrame) -> DataFrame:
-    return transactions.dropDuplicates(["transaction_id"])
+    """Stock movements with whole-row repeats removed."""
+    return transactions.dropDuplicates()
 
 
 def stock_ledger(transactions: DataFrame) -> DataFrame:

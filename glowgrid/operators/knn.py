@@ -31,6 +31,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 # Ship this module's functions with the UDFs themselves, so executors need
 # no installed copy of the package.
@@ -57,7 +58,7 @@ def pivot_distance_udf(pivots: np.ndarray, metric: str):
     piv = _unit(pivots) if metric == "cosine" else pivots
     pn = (piv * piv).sum(axis=1)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf(ArrayType(DoubleType()))
     def dist(vecs: pd.Series) -> pd.Series:
         x = _matrix(vecs)
         if len(x) == 0:
@@ -71,7 +72,7 @@ def pivot_distance_udf(pivots: np.ndarray, metric: str):
     return dist
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def pair_l2(a: pd.Series, b: pd.Series) -> pd.Series:
     """Euclidean distance of paired vectors in double precision."""
     x, y = _matrix(a), _matrix(b)
@@ -80,7 +81,7 @@ def pair_l2(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.sqrt(((x - y) ** 2).sum(axis=1)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def pair_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     """Cosine similarity of paired vectors in double precision."""
     x, y = _matrix(a), _matrix(b)

@@ -26,8 +26,8 @@ def latest_mentions(mentions: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with whole-row repeats removed (copies share their review_id)."""
-    return reviews.dropDuplicates(["review_id"])
+    """Reviews with whole-row repeats removed."""
+    return reviews.dropDuplicates()
 
 
 def valid_approved_reviews(reviews: DataFrame) -> DataFrame:
@@ -149,3 +149,28 @@ def social_metrics_by_product(reviews: DataFrame, mentions: DataFrame) -> DataFr
     return j.select("product_id", F.coalesce("review_count", F.lit(0)).cast("long").alias("review_count"),
                     "avg_rating", F.coalesce("mention_count", F.lit(0)).cast("long").alias("mention_count"),
                     F.col("total_engagement").cast("long"))
+
+
+INFLUENCER_MIN_FOLLOWERS = 10_000
+
+
+def influencer_metrics(mentions: DataFrame, min_followers: int = INFLUENCER_MIN_FOLLOWERS) -> DataFrame:
+    """Per product: posts and authors among high-follower authors, their engagement, and viral hours.
+
+    Influencer posts are the latest snapshots whose author has at least
+    ``min_followers`` followers. Viral hours come from :func:`trending_hourly`
+    over all mentions, so a product counts as viral from its whole feed.
+    """
+    snaps = latest_mentions(mentions)
+    inf = snaps.filter(F.col("author_follower_count") >= min_followers)
+    per = inf.groupBy("product_id").agg(
+        F.countDistinct("mention_id").alias("influencer_mention_count"),
+        F.countDistinct("author_handle").alias("influencers"),
+        F.sum(F.col("likes") + F.col("comments") + F.col("shares")).alias("influencer_engagement"))
+    viral = trending_hourly(mentions).groupBy("product_id").agg(
+        F.count(F.when(F.col("is_viral"), True)).alias("viral_hours"))
+    j = per.join(viral, "product_id", "full_outer")
+    return j.select("product_id", F.coalesce("influencer_mention_count", F.lit(0)).alias("influencer_mention_count"),
+                    F.coalesce("influencers", F.lit(0)).alias("influencers"), "influencer_engagement",
+                    F.coalesce("viral_hours", F.lit(0)).alias("viral_hours"),
+                    (F.coalesce("viral_hours", F.lit(0)) > 0).alias("is_viral"))

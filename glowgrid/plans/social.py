@@ -42,3 +42,8 @@ def trending_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 def hashtag_top(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top hashtags per product and day."""
     return S.hashtag_top(open_catalog(spark, base_dir).social_mentions)
+
+
+def influencer_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Influencer posts and viral hours per product."""
+    return S.influencer_metrics(open_catalog(spark, base_dir).social_mentions)
