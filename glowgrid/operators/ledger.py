@@ -1,0 +1,101 @@
+"""Payments, loyalty points and shopper profile updates.
+
+Reconciliation and profile updates are joins and ``max_by`` aggregates.
+Point redemption is sequential per shopper (a rejected redemption leaves the
+balance for the next one), so it runs as a grouped pandas function keyed by
+shopper; each group holds one shopper's redemptions only.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship the grouped function by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def reconcile_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order: captured payments and status; payments without an order are reported too.
+
+    ``orders``: (order_id, total_cents); ``payments``: (payment_id, order_id,
+    amount_cents, status). Only ``captured`` payments count. Status:
+    matched, underpaid, overpaid (several captures or a larger amount),
+    unpaid, or orphan_payment for captures naming no order.
+    """
+    cap = payments.filter(F.lower("status") == "captured").groupBy("order_id").agg(
+        F.count("*").alias("captures"), F.sum("amount_cents").alias("paid_cents"))
+    o = orders.select("order_id", "total_cents", F.lit(True).alias("_order"))
+    j = o.join(cap, "order_id", "full_outer")
+    status = (F.when(F.col("_order").isNull(), "orphan_payment")
+              .when(F.col("paid_cents").isNull(), "unpaid")
+              .when(F.col("paid_cents") == F.col("total_cents"), "matched")
+              .when(F.col("paid_cents") < F.col("total_cents"), "underpaid")
+              .otherwise("overpaid"))
+    return j.select("order_id", "total_cents", F.coalesce("captures", F.lit(0)).alias("captures"),
+                    F.coalesce("paid_cents", F.lit(0)).alias("paid_cents"),
+                    (F.coalesce("paid_cents", F.lit(0)) - F.coalesce("total_cents", F.lit(0))).alias("difference_cents"),
+                    status.alias("status"))
+
+
+REDEEM_SCHEMA = ("customer_id string, redemption_id string, ts timestamp, points bigint, accepted boolean, "
+                 "balance_after bigint, reason string")
+
+
+def _apply_redemptions(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values(["ts", "redemption_id"], kind="mergesort")
+    balance = int(pdf["start_balance"].iloc[0]) if pd.notna(pdf["start_balance"].iloc[0]) else 0
+    out = []
+    for r in pdf.itertuples(index=False):
+        pts = int(r.points) if pd.notna(r.points) else 0
+        if pts <= 0:
+            out.append((r.customer_id, r.redemption_id, r.ts, pts, False, balance, "invalid_points"))
+        elif pts > balance:
+            out.append((r.customer_id, r.redemption_id, r.ts, pts, False, balance, "insufficient_points"))
+        else:
+            balance -= pts
+            out.append((r.customer_id, r.redemption_id, r.ts, pts, True, balance, "ok"))
+    return pd.DataFrame(out, columns=[c.split()[0] for c in REDEEM_SCHEMA.split(", ")])
+
+
+def redeem_points(customers: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Apply redemptions (customer_id, redemption_id, ts, points) in time order per shopper.
+
+    A redemption that would take the balance below zero is rejected and
+    leaves the balance unchanged. Unknown shoppers start from zero.
+    """
+    start = customers.select("customer_id", F.col("points_balance").alias("start_balance"))
+    r = redemptions.join(start, "customer_id", "left")
+    return r.groupBy("customer_id").applyInPandas(_apply_redemptions, REDEEM_SCHEMA)
+
+
+def profile_last_write(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply profile updates field by field, last write wins, merging nested settings.
+
+    ``updates``: (customer_id, ts, skin_tone, skin_type, undertone,
+    monk_shade, preferences) where preferences is JSON text of settings.
+    Each skin field takes its latest non-null update; preference keys are
+    merged key by key with the latest value per key winning, over the
+    stored preferences.
+    """
+    fields = ["skin_tone", "skin_type", "undertone", "monk_shade"]
+    per_field = updates.groupBy("customer_id").agg(*[
+        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("ts"))).alias(f) for f in fields])
+    prefs_map = "map<string,string>"
+    stored = customers.select("customer_id", F.explode(F.from_json("preferences", prefs_map)).alias("k", "v")) \
+        .withColumn("ts", F.lit(None).cast("timestamp")).withColumn("_src", F.lit(0))
+    upd = updates.select("customer_id", "ts", F.explode(F.from_json("preferences", prefs_map)).alias("k", "v")) \
+        .withColumn("_src", F.lit(1))
+    merged = (stored.unionByName(upd).groupBy("customer_id", "k")
+              .agg(F.max_by("v", F.struct("_src", "ts")).alias("v"))
+              .groupBy("customer_id").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("k", "v"))))
+                                          .alias("new_preferences")))
+    c = customers.select("customer_id", "skin_profile", "preferences")
+    j = c.join(per_field, "customer_id", "left").join(merged, "customer_id", "left")
+    prof = F.struct(*[F.coalesce(F.col(f), F.col(f"skin_profile.{f}")).alias(f) for f in fields])
+    return j.select("customer_id", prof.alias("skin_profile"),
+                    F.coalesce("new_preferences", "preferences").alias("preferences"))

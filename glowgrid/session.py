@@ -78,12 +78,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(os.path.join(root, "rdd") if "://" not in root else root + "/rdd")
 
 
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as parquet under the shared checkpoint folder and continue from the written copy.
 
     Cuts the lineage of multi-stage jobs: later stages plan against the
-    stored rows instead of re-deriving them, and a lost executor recomputes
-    nothing before the checkpoint.
+    stored rows (with column pruning and filter pushdown) instead of
+    re-deriving them, and a lost executor recomputes nothing before this
+    point. Unlike ``DataFrame.checkpoint``, the rows are computed once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
