@@ -136,11 +136,11 @@ class CartFold:
         ck_cols = ["ord", "idempotency_key", "event_ts"]
         named_ck = ev.filter((F.col("op") == "checkout") & F.col("session_id").isNotNull()).select(
             "session_id", *ck_cols)
-        carts0 = materialize(created.join(_completions(named_ck, created), "session_id", "left"))
+        carts0 = created.join(_completions(named_ck, created), "session_id", "left")
         acts = ev.filter(F.col("op").isin(OPS[1:]))
         sessionless = _resolve_sessionless(acts, carts0)
-        acts = acts.join(sessionless, "event_id", "left").withColumn(
-            "cart", F.coalesce(F.col("session_id"), F.col("cart")))
+        acts = materialize(acts.join(sessionless, "event_id", "left").withColumn(
+            "cart", F.coalesce(F.col("session_id"), F.col("cart"))))
         # Checkouts that named only a customer complete the cart they resolved to.
         all_ck = named_ck.unionByName(acts.filter((F.col("op") == "checkout") & F.col("session_id").isNull()
                                                   & F.col("cart").isNotNull())
@@ -149,8 +149,7 @@ class CartFold:
         acts = acts.join(carts.select(F.col("session_id").alias("cart"), "c_ord", "k_ord"), "cart", "left")
         exists = F.col("c_ord").isNotNull() & (F.col("c_ord") < F.col("ord"))
         after = exists & F.col("k_ord").isNotNull() & (F.col("k_ord") < F.col("ord"))
-        acts = materialize(
-            acts.withColumn("pre_reason", F.when(after, "after_checkout").when(~exists, "session_not_found")))
+        acts = acts.withColumn("pre_reason", F.when(after, "after_checkout").when(~exists, "session_not_found"))
         live = acts.filter(F.col("pre_reason").isNull())
 
         adds = live.filter(F.col("op") == "add_item")
@@ -194,7 +193,7 @@ class CartFold:
             F.count("*").alias("item_count"), F.sum(F.col("quantity").cast("long")).alias("total_units"),
             F.sum("subtotal_cents").alias("subtotal_cents"))
         cs = carts.join(totals, "session_id", "left")
-        self.carts = materialize(cs.select(
+        self.carts = (cs.select(
             "session_id", "customer_id",
             F.when(F.col("k_ord").isNotNull(), "completed").otherwise("active").alias("status"),
             F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glowgrid.functions.vectors import l2_distance, vector_status
-from glowgrid.operators.knn import candidate_pairs
+from glowgrid.operators.knn import nearest
 from glowgrid.operators.topk import top_k_per_group
 
 DIM = 128
@@ -54,10 +54,10 @@ def identify(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshol
     confidence = max(0, 1 - distance).
     """
     gallery = identify_gallery(faces, customers, dim)
-    pairs = candidate_pairs(probes.select("probe_id", "vec"), gallery, "l2", bound=threshold)
-    if pairs is None:
+    found = nearest(probes.select("probe_id", "vec"), gallery, "l2", k, threshold)
+    if found is None:
         return _empty_identify(probes)
-    d = pairs.withColumnRenamed("score", "dist").filter(F.col("dist") < threshold)
+    d = found.withColumnRenamed("score", "dist").filter(F.col("dist") < threshold)
     top = top_k_per_group(d, ["probe_id"], [F.col("dist"), F.col("embedding_id")], k)
     names = customers.select("customer_id", "first_name")
     return top.join(names, "customer_id", "left").select(
@@ -79,25 +79,16 @@ def cosine_confidence(sim, with_none: bool = False) -> F.Column:
     return c.when(s >= 0.70, "LOW").otherwise("NONE") if with_none else c.otherwise("LOW")
 
 
-def _cosine_pairs(probes: DataFrame, gallery: DataFrame, min_similarity: float | None) -> DataFrame | None:
-    """Candidate pairs scored by cosine (``sim``); on unit vectors cosine s <=> L2 sqrt(2 - 2s)."""
-    p = probes.select("probe_id", "vec", *[c for c in probes.columns if c.startswith("p_")])
-    if min_similarity is None:
-        pairs = candidate_pairs(p, gallery, "cosine", best_only=True)
-    else:
-        pairs = candidate_pairs(p, gallery, "cosine", bound=math.sqrt(max(0.0, 2 - 2 * min_similarity)))
-    return None if pairs is None else pairs.withColumnRenamed("score", "sim")
-
-
 def find_by_cosine(probes: DataFrame, faces: DataFrame, customers: DataFrame, min_similarity: float = 0.70,
                    k: int = 5, dim: int = DIM) -> DataFrame:
     """Most similar active vectors of active shoppers per probe, the probe row itself excluded."""
-    pairs = _cosine_pairs(probes, active_gallery(faces, customers, dim), min_similarity)
-    if pairs is None:
+    found = nearest(probes.select("probe_id", "vec"), active_gallery(faces, customers, dim), "cosine", k,
+                    min_similarity, exclude_self=True)
+    if found is None:
         return probes.sparkSession.createDataFrame(
             [], "probe_id string, rank int, customer_id string, embedding_id string, similarity double, "
                 "confidence string")
-    s = pairs.filter((F.col("embedding_id") != F.col("probe_id")) & (F.col("sim") >= min_similarity))
+    s = found.withColumnRenamed("score", "sim").filter(F.col("sim") >= min_similarity)
     top = top_k_per_group(s, ["probe_id"], [F.col("sim").desc(), F.col("embedding_id")], k)
     return top.select("probe_id", F.col("rank").cast("int"), "customer_id", "embedding_id",
                       F.round("sim", 6).alias("similarity"), cosine_confidence("sim").alias("confidence"))
@@ -106,10 +97,11 @@ def find_by_cosine(probes: DataFrame, faces: DataFrame, customers: DataFrame, mi
 def check_exists(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshold: float = 0.85,
                  dim: int = DIM) -> DataFrame:
     """Best match per probe (ties to the smaller embedding_id), found when at least ``threshold``."""
-    pairs = _cosine_pairs(probes, active_gallery(faces, customers, dim), None)
+    found = nearest(probes.select("probe_id", "vec"), active_gallery(faces, customers, dim), "cosine", 1, None,
+                    exclude_self=True)
     best = None
-    if pairs is not None:
-        s = pairs.filter(F.col("embedding_id") != F.col("probe_id"))
+    if found is not None:
+        s = found.withColumnRenamed("score", "sim")
         best = (top_k_per_group(s, ["probe_id"], [F.col("sim").desc(), F.col("embedding_id")], 1)
                 .select("probe_id", F.col("customer_id").alias("best_customer_id"), "sim"))
     base = probes.select("probe_id")
@@ -127,12 +119,12 @@ def lookalikes(faces: DataFrame, customers: DataFrame, min_similarity: float = 0
     src = (usable_faces(faces, dim).filter(F.col("is_primary") & F.col("is_active"))
            .join(act, "customer_id", "left_semi")
            .groupBy("customer_id").agg(F.min_by("embedding", "embedding_id").alias("vec"))
-           .select(F.col("customer_id").alias("probe_id"), "vec"))
-    pairs = _cosine_pairs(src, active_gallery(faces, customers, dim), min_similarity)
-    if pairs is None:
+           .select(F.col("customer_id").alias("probe_id"), "vec", F.col("customer_id").alias("owner")))
+    found = nearest(src, active_gallery(faces, customers, dim), "cosine", k, min_similarity, exclude_owner=True)
+    if found is None:
         return faces.sparkSession.createDataFrame(
             [], "customer_id string, rank int, similar_customer_id string, embedding_id string, similarity double")
-    s = pairs.filter((F.col("customer_id") != F.col("probe_id")) & (F.col("sim") >= min_similarity))
+    s = found.withColumnRenamed("score", "sim").filter(F.col("sim") >= min_similarity)
     top = top_k_per_group(s, ["probe_id"], [F.col("sim").desc(), F.col("embedding_id")], k)
     return top.select(F.col("probe_id").alias("customer_id"), F.col("rank").cast("int"),
                       F.col("customer_id").alias("similar_customer_id"), "embedding_id",

@@ -103,16 +103,80 @@ def choose_pivots(gallery: DataFrame, vec: str = "vec", max_pivots: int = MAX_PI
     return [r["embedding_id"] for r in rows], np.array([list(r[vec]) for r in rows], dtype=np.float64)
 
 
-def candidate_pairs(probes: DataFrame, gallery: DataFrame, metric: str = "l2", bound: float | None = None,
-                    best_only: bool = False, salts: int = 16, max_pivots: int = MAX_PIVOTS) -> DataFrame | None:
-    """Scored (probe, gallery) pairs that can lie within ``bound`` (L2, or unit-vector L2 for cosine).
-
-    ``probes``: probe_id, vec, plus columns to carry; ``gallery``:
-    embedding_id, customer_id, vec, plus columns. With ``best_only`` each
-    probe's bound is its distance to the nearest pivot other than itself,
-    which no nearest valid candidate can exceed. Returns probe columns,
-    gallery columns, ``g_vec`` and ``score`` (distance for l2, similarity for
-    cosine). Vectors with zero length are left out for cosine.
+KNN_SCHEMA = "probe_id string, embedding_id string, customer_id string, score double"
+
+
+def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bool, exclude_owner: bool):
+    """Per (cluster, salt) group: score every probe against the gallery block with matrix products.
+
+    Keeps, per probe, the k best candidates that pass the threshold and the
+    exclusions; L2 distances of kept rows are recomputed directly per pair.
+    """
+    def empty() -> pd.DataFrame:
+        return pd.DataFrame({"probe_id": pd.Series([], dtype=object), "embedding_id": pd.Series([], dtype=object),
+                             "customer_id": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
+
+    def score(probes: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
+        if probes.empty or gallery.empty:
+            return empty()
+        p = _matrix(probes["vec"])
+        g = _matrix(gallery["vec"])
+        if metric == "cosine":
+            with np.errstate(invalid="ignore", divide="ignore"):
+                s = (p @ g.T) / (np.linalg.norm(p, axis=1)[:, None] * np.linalg.norm(g, axis=1)[None, :])
+            key = -s
+            ok = np.ones_like(s, dtype=bool) if threshold is None else s >= threshold - 1e-9
+        else:
+            d2 = (p * p).sum(axis=1)[:, None] + (g * g).sum(axis=1)[None, :] - 2.0 * (p @ g.T)
+            key = np.sqrt(np.maximum(d2, 0.0))
+            ok = np.ones_like(key, dtype=bool) if threshold is None else key < threshold + 1e-6
+        gid = gallery["embedding_id"].to_numpy()
+        gcust = gallery["customer_id"].to_numpy()
+        if exclude_self:
+            ok &= probes["probe_id"].to_numpy()[:, None] != gid[None, :]
+        if exclude_owner:
+            ok &= probes["owner"].to_numpy()[:, None] != gcust[None, :]
+        rows_p, rows_g, vals = [], [], []
+        for i in range(len(p)):
+            cand = np.nonzero(ok[i])[0]
+            if cand.size == 0:
+                continue
+            if cand.size > k:
+                kth = np.partition(key[i, cand], k - 1)[k - 1]
+                cand = cand[key[i, cand] <= kth + 1e-9]
+            for j in cand:
+                if metric == "cosine":
+                    v = float(s[i, j])
+                else:
+                    v = float(np.sqrt(((p[i] - g[j]) ** 2).sum()))
+                rows_p.append(probes["probe_id"].iat[i])
+                rows_g.append(j)
+                vals.append(v)
+        if not rows_p:
+            return empty()
+        return pd.DataFrame({"probe_id": rows_p, "embedding_id": gid[rows_g], "customer_id": gcust[rows_g],
+                             "score": np.asarray(vals, dtype="float64")})
+
+    return score
+
+
+def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int = 5,
+            threshold: float | None = None, exclude_self: bool = False, exclude_owner: bool = False,
+            block_rows: int = 4096, max_pivots: int = MAX_PIVOTS) -> DataFrame | None:
+    """Exact k nearest gallery vectors per probe: (probe_id, embedding_id, customer_id, score).
+
+    ``metric`` "l2" (score = distance, keep < threshold) or "cosine" (score
+    = similarity, keep >= threshold). ``probes``: probe_id, vec and, with
+    ``exclude_owner``, ``owner`` (a customer whose vectors are skipped);
+    ``gallery``: embedding_id, customer_id, vec. ``exclude_self`` skips the
+    gallery row whose embedding_id equals the probe_id.
+
+    Plan: pivots split the gallery into clusters; each cluster is cut into
+    blocks of about ``block_rows`` rows (salts sized from the cluster
+    counts). Probes visit only the clusters the triangle inequality allows
+    and meet each block through a cogrouped pandas function that scores the
+    whole block with one matrix product and keeps the best k per probe.
+    Results of all blocks are then reduced to the best k per probe.
     """
     if metric == "cosine":
         gallery = gallery.filter(F.exists("vec", lambda x: x != 0))
@@ -121,23 +185,46 @@ def candidate_pairs(probes: DataFrame, gallery: DataFrame, metric: str = "l2", b
     if not ids:
         return None
     pdist = pivot_distance_udf(pivots, metric)
-    g = gallery.withColumn("_pd", pdist("vec"))
-    g = (g.withColumn("_dmin", F.array_min("_pd"))
-         .withColumn("cluster", F.array_position("_pd", F.col("_dmin")) - 1)
-         .withColumn("salt", F.pmod(F.xxhash64("embedding_id"), F.lit(salts))))
-    radii = g.groupBy("cluster").agg(F.max("_dmin").alias("radius"))
-    g = g.drop("_pd", "_dmin").withColumnRenamed("vec", "g_vec")
+    g = (gallery.withColumn("_pd", pdist("vec")).withColumn("_dmin", F.array_min("_pd"))
+         .withColumn("cluster", F.array_position("_pd", F.col("_dmin")) - 1).drop("_pd"))
+    stats = g.groupBy("cluster").agg(F.max("_dmin").alias("radius"), F.count("*").alias("n")).collect()
+    radius = {r["cluster"]: float(r["radius"]) for r in stats}
+    salts = {r["cluster"]: max(1, math.ceil(r["n"] / block_rows)) for r in stats}
+    salt_map = F.create_map(*[x for c, n in salts.items() for x in (F.lit(c), F.lit(n))])
+    rad_map = F.create_map(*[x for c, r in radius.items() for x in (F.lit(c), F.lit(r))])
+    g = g.withColumn("salt", F.pmod(F.xxhash64("embedding_id"), salt_map[F.col("cluster")])).drop("_dmin")
     q = probes.withColumn("_pd", pdist("vec"))
-    if best_only:
+    if metric == "cosine":
+        bound = None if threshold is None else math.sqrt(max(0.0, 2 - 2 * threshold))
+    else:
+        bound = threshold
+    if bound is None and not exclude_owner:
+        # Without a threshold, the k-th nearest pivot (other than the probe
+        # itself) bounds the k-th nearest valid candidate.
         others = F.filter(F.arrays_zip(F.col("_pd").alias("d"), F.lit(ids).alias("pid")),
                           lambda z: z["pid"] != F.col("probe_id"))
-        q = q.withColumn("_bound", F.array_min(F.transform(others, lambda z: z["d"])) + SLACK)
+        kth = F.element_at(F.array_sort(F.transform(others, lambda z: z["d"])), k)
+        q = q.withColumn("_bound", F.coalesce(kth, F.lit(float("inf"))))
+    elif bound is None:
+        q = q.withColumn("_bound", F.lit(float("inf")))
     else:
-        q = q.withColumn("_bound", F.lit(float(bound) + SLACK))
-    qc = q.select("probe_id", "_bound", F.posexplode("_pd").alias("cluster", "_dq"))
-    qc = qc.join(F.broadcast(radii), "cluster").filter(F.col("_dq") - F.col("radius") <= F.col("_bound"))
-    qc = qc.select("probe_id", "cluster", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
-    pairs = qc.join(g, ["cluster", "salt"]).drop("cluster", "salt")
-    pairs = pairs.join(q.drop("_pd", "_bound"), "probe_id")
-    score = pair_cosine("vec", "g_vec") if metric == "cosine" else pair_l2("vec", "g_vec")
-    return pairs.withColumn("score", score)
+        q = q.withColumn("_bound", F.lit(float(bound)))
+    keep = ["probe_id", "vec"] + (["owner"] if exclude_owner else [])
+    visits = (q.select(*keep, "_bound", F.posexplode("_pd").alias("cluster", "_dq"))
+              .filter(F.col("_dq") - rad_map[F.col("cluster")] <= F.col("_bound") + SLACK)
+              .select(*keep, "cluster", F.explode(F.sequence(F.lit(0), salt_map[F.col("cluster")] - 1)).alias("salt")))
+    if not exclude_owner:
+        visits = visits.withColumn("owner", F.lit(None).cast("string"))
+    scorer = _block_scorer(metric, k, threshold, exclude_self, exclude_owner)
+    # Probe visits and gallery rows of a block travel together, tagged by side.
+    both = (visits.select("cluster", F.col("salt").cast("long").alias("salt"), F.lit(0).alias("side"),
+                          F.col("probe_id").alias("row_id"), "owner", "vec")
+            .unionByName(g.select("cluster", F.col("salt").cast("long").alias("salt"), F.lit(1).alias("side"),
+                                  F.col("embedding_id").alias("row_id"), F.col("customer_id").alias("owner"), "vec")))
+
+    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
+        probes = pdf[pdf["side"] == 0].rename(columns={"row_id": "probe_id"}).reset_index(drop=True)
+        gallery = pdf[pdf["side"] == 1].rename(columns={"row_id": "embedding_id", "owner": "customer_id"})
+        return scorer(probes, gallery.reset_index(drop=True))
+
+    return both.groupBy("cluster", "salt").applyInPandas(per_block, KNN_SCHEMA)

@@ -7,7 +7,7 @@ import pytest
 
 from glowgrid.functions.vectors import vector_status
 from glowgrid.operators import faces as FA
-from glowgrid.operators.knn import candidate_pairs
+from glowgrid.operators.knn import nearest
 
 
 def _frames(spark, n=300, dim=16, seed=3):
@@ -30,13 +30,14 @@ def _frames(spark, n=300, dim=16, seed=3):
 
 
 @pytest.mark.parametrize("bound", [0.3, 0.6, 1.2])
-def test_l2_pairs_within_bound_are_all_found(spark, bound):
+def test_l2_neighbours_within_bound_equal_brute_force(spark, bound):
     rows, gallery, probes = _frames(spark)
-    pairs = candidate_pairs(probes, gallery, "l2", bound=bound)
-    got = {(r.probe_id, r.embedding_id) for r in pairs.filter(f"score < {bound}").collect()}
+    k = 400
+    found = nearest(probes, gallery, "l2", k, bound, block_rows=20)
+    got = {(r.probe_id, r.embedding_id) for r in found.filter(f"score < {bound}").collect()}
     mat = np.array([r[2] for r in rows])
     want = set()
-    for i, r in enumerate(rows[::7]):
+    for r in rows[::7]:
         d = np.linalg.norm(mat - np.array(r[2]), axis=1)
         want |= {(r[0], rows[j][0]) for j in np.nonzero(d < bound)[0]}
     assert got == want
@@ -44,9 +45,9 @@ def test_l2_pairs_within_bound_are_all_found(spark, bound):
 
 def test_best_match_bound_keeps_true_nearest(spark):
     rows, gallery, probes = _frames(spark)
-    pairs = candidate_pairs(probes, gallery, "cosine", best_only=True)
+    found = nearest(probes, gallery, "cosine", 1, None, exclude_self=True, block_rows=25)
     best = {}
-    for r in pairs.filter("embedding_id != probe_id").collect():
+    for r in found.collect():
         if r.probe_id not in best or (-r.score, r.embedding_id) < (-best[r.probe_id][0], best[r.probe_id][1]):
             best[r.probe_id] = (r.score, r.embedding_id)
     mat = np.array([r[2] for r in rows])
