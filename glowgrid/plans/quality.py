@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from glowgrid.operators import quality as Q
 from glowgrid.plans.common import open_catalog
@@ -38,3 +39,31 @@ def value_domain_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows outside declared domains, ranges and identities."""
     open_catalog(spark, base_dir)
     return Q.value_domain_violations(spark, base_dir)
+
+
+def csv_load_audit(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Round trip of every domain table through CSV: rows written, loaded, rejected, and equality.
+
+    Each table is written as CSV (nested fields as JSON text) and loaded
+    back with the tolerant CSV loader; ``round_trip_equal`` is true when the
+    loaded rows equal the source rows (with null tokens cleared, as the
+    loader does) as a multiset.
+    """
+    from glowgrid.sources.csv_load import read_csv_table, write_csv_table
+    from glowgrid.sources.tables import read_table
+
+    open_catalog(spark, base_dir)
+    root = work_dir or scratch_path(spark, "csv-audit")
+    out = None
+    for t in DOMAIN_TABLES:
+        src = read_table(spark, base_dir, t)
+        write_csv_table(src, f"{root}/{t}")
+        loaded, rejected = read_csv_table(spark, f"{root}/{t}", t)
+        norm = Q.null_tokens_to_null(src)
+        diff = loaded.exceptAll(norm).count() + norm.exceptAll(loaded).count()
+        row = spark.range(1).select(
+            F.lit(t).alias("table_name"), F.lit(src.count()).alias("rows_written"),
+            F.lit(loaded.count()).alias("rows_loaded"), F.lit(rejected.count()).alias("rows_rejected"),
+            F.lit(diff == 0).alias("round_trip_equal"))
+        out = row if out is None else out.unionByName(row)
+    return out
