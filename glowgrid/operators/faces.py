@@ -217,7 +217,10 @@ def identify_approx(probes: DataFrame, faces: DataFrame, customers: DataFrame, t
     from pyspark.ml.functions import array_to_vector
 
     def features(df):
-        safe = F.when(F.col("vec").isNotNull(), F.col("vec")).otherwise(F.array_repeat(F.lit(0.0).cast("float"), dim))
+        # Unusable rows are filtered out before the join; the guard only keeps the hashing total
+        # if the optimizer evaluates it before that filter.
+        safe = F.when(vector_status("vec", dim) == "ok", F.col("vec")).otherwise(
+            F.array_repeat(F.lit(0.0).cast("float"), dim))
         return df.withColumn("features", array_to_vector(safe))
 
     gallery = features(identify_gallery(faces, customers, dim))
