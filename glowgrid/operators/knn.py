@@ -173,10 +173,11 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
 
     Plan: pivots split the gallery into clusters; each cluster is cut into
     blocks of about ``block_rows`` rows (salts sized from the cluster
-    counts). Probes visit only the clusters the triangle inequality allows
-    and meet each block through a cogrouped pandas function that scores the
-    whole block with one matrix product and keeps the best k per probe.
-    Results of all blocks are then reduced to the best k per probe.
+    counts), and probes into blocks of the same size. Probes visit only the
+    clusters the triangle inequality allows; each (gallery block, probe
+    block) pair is one group of a grouped pandas function that scores it
+    with one matrix product and keeps the best k per probe. Results of all
+    blocks are then reduced to the best k per probe.
     """
     if metric == "cosine":
         gallery = gallery.filter(F.exists("vec", lambda x: x != 0))
@@ -216,15 +217,22 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
     if not exclude_owner:
         visits = visits.withColumn("owner", F.lit(None).cast("string"))
     scorer = _block_scorer(metric, k, threshold, exclude_self, exclude_owner)
+    # Probes are cut into blocks too, so a group never holds more than about
+    # block_rows probes and block_rows gallery rows: gallery blocks are sent to
+    # every probe block, probe rows to the gallery blocks they may match.
+    n_pb = max(1, math.ceil(probes.count() / block_rows))
+    visits = visits.withColumn("pblock", F.pmod(F.xxhash64("probe_id"), F.lit(n_pb)))
+    g = g.withColumn("pblock", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_pb - 1).cast("long"))))
     # Probe visits and gallery rows of a block travel together, tagged by side.
-    both = (visits.select("cluster", F.col("salt").cast("long").alias("salt"), F.lit(0).alias("side"),
+    both = (visits.select("cluster", F.col("salt").cast("long").alias("salt"), "pblock", F.lit(0).alias("side"),
                           F.col("probe_id").alias("row_id"), "owner", "vec")
-            .unionByName(g.select("cluster", F.col("salt").cast("long").alias("salt"), F.lit(1).alias("side"),
-                                  F.col("embedding_id").alias("row_id"), F.col("customer_id").alias("owner"), "vec")))
+            .unionByName(g.select("cluster", F.col("salt").cast("long").alias("salt"), "pblock",
+                                  F.lit(1).alias("side"), F.col("embedding_id").alias("row_id"),
+                                  F.col("customer_id").alias("owner"), "vec")))
 
     def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
         probes = pdf[pdf["side"] == 0].rename(columns={"row_id": "probe_id"}).reset_index(drop=True)
         gallery = pdf[pdf["side"] == 1].rename(columns={"row_id": "embedding_id", "owner": "customer_id"})
         return scorer(probes, gallery.reset_index(drop=True))
 
-    return both.groupBy("cluster", "salt").applyInPandas(per_block, KNN_SCHEMA)
+    return both.groupBy("cluster", "salt", "pblock").applyInPandas(per_block, KNN_SCHEMA)
