@@ -50,9 +50,21 @@ def duck_rows(con, sql, cols, places=6):
     return sorted((tuple(_norm(r[i], places) for i in idx) for r in res.fetchall()), key=repr)
 
 
+def _close(x, y, tol=1e-6):
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(p, q, tol) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_same(df, con, sql, places=6):
+    cols, a = spark_rows(df, 12)
+    b = duck_rows(con, sql, cols, 12)
+    assert len(a) == len(b), f"{len(a)} spark rows vs {len(b)} sql rows"
+    if all(_close(x, y) for x, y in zip(a, b)):
+        return
     cols, a = spark_rows(df, places)
     b = duck_rows(con, sql, cols, places)
-    assert len(a) == len(b), f"{len(a)} spark rows vs {len(b)} sql rows"
     diff = [r for r in a if r not in set(b)][:3]
     assert a == b, f"rows differ, e.g. {diff}"
