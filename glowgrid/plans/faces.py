@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glowgrid.operators import faces as FA
 from glowgrid.plans.common import open_catalog
+from glowgrid.session import publish
 
 
 def vector_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,13 +20,18 @@ def face_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return FA.lookalikes(c.face_embeddings, c.customers, 0.80, 10)
 
 
-def primary_embedding_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Primary vector chosen for shoppers lacking a usable one."""
+def primary_embedding_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Primary vector chosen for shoppers lacking a usable one; with ``out_dir``, writes the updated face store."""
     c = open_catalog(spark, base_dir)
-    return FA.primary_backfill(c.face_embeddings, c.customers)
+    chosen = FA.primary_backfill(c.face_embeddings, c.customers)
+    if out_dir:
+        publish(FA.with_backfilled_primary(c.face_embeddings, chosen), out_dir, "face_embeddings")
+    return chosen
 
 
-def deactivate_faces_of_inactive(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Vectors deactivated per inactive shopper."""
+def deactivate_faces_of_inactive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vectors deactivated per inactive shopper; with ``out_dir``, writes the updated face store."""
     c = open_catalog(spark, base_dir)
+    if out_dir:
+        publish(FA.with_inactive_deactivated(c.face_embeddings, c.customers), out_dir, "face_embeddings")
     return FA.deactivate_inactive_counts(c.face_embeddings, c.customers)

@@ -8,6 +8,7 @@ from glowgrid.operators import ingredients as G
 from glowgrid.operators import inventory as I
 from glowgrid.operators import pricing as P
 from glowgrid.plans.common import open_catalog
+from glowgrid.session import publish
 
 
 def stock_availability(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,11 +33,11 @@ def stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.stock_ledger(open_catalog(spark, base_dir).inventory_transactions)
 
 
-def ingredient_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ordered ingredient rows per product."""
-    return G.ingredient_flatten(open_catalog(spark, base_dir).products)
+def ingredient_flatten(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ordered ingredient rows per product; with ``out_dir``, writes the ingredient table."""
+    return publish(G.ingredient_flatten(open_catalog(spark, base_dir).products), out_dir, "product_ingredients")
 
 
-def price_chain(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuilt price history chains."""
-    return P.price_chain(open_catalog(spark, base_dir).price_history)
+def price_chain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuilt price history chains; with ``out_dir``, writes the rebuilt price history."""
+    return publish(P.price_chain(open_catalog(spark, base_dir).price_history), out_dir, "price_history")

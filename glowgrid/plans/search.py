@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glowgrid.operators import search as S
 from glowgrid.plans.common import open_catalog
+from glowgrid.session import publish
 
 
-def product_corpus_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unified product search corpus."""
-    return S.product_corpus(open_catalog(spark, base_dir).products)
+def product_corpus_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unified product search corpus; with ``out_dir``, writes the corpus table."""
+    return publish(S.product_corpus(open_catalog(spark, base_dir).products), out_dir, "product_corpus")
 
 
-def social_corpus_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unified social search corpus."""
+def social_corpus_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unified social search corpus; with ``out_dir``, writes the corpus table."""
     c = open_catalog(spark, base_dir)
-    return S.social_corpus(c.product_reviews, c.social_mentions)
+    return publish(S.social_corpus(c.product_reviews, c.social_mentions), out_dir, "social_corpus")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glowgrid.operators import social as S
 from glowgrid.plans.common import open_catalog
+from glowgrid.session import publish
 
 
-def mention_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Latest snapshot of every mention."""
-    return S.latest_mentions(open_catalog(spark, base_dir).social_mentions)
+def mention_latest_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Latest snapshot of every mention; with ``out_dir``, writes the deduplicated mention table."""
+    return publish(S.latest_mentions(open_catalog(spark, base_dir).social_mentions), out_dir, "social_mentions")
 
 
 def rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     local = tempfile.mkdtemp(prefix="glowgrid-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 
@@ -70,12 +68,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the shared folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(root, "rdd") if "://" not in root else root + "/rdd")
+def publish(df, out_dir: str | None, name: str):
+    """Write ``df`` as the table ``{out_dir}/{name}`` (overwrite) when an output folder is given."""
+    if out_dir:
+        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
+    return df
 
 
 def materialize(df, name: str = "stage"):
