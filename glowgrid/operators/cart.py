@@ -115,9 +115,19 @@ def _resolve_sessionless(ev: DataFrame, carts: DataFrame) -> DataFrame:
     timeline = (need.select("event_id", "customer_id", "ord", F.lit(None).cast("string").alias("cand"))
                 .unionByName(cc.select(F.lit(None).cast("long").alias("event_id"), "customer_id",
                                        F.col("c_ord").alias("ord"), F.col("session_id").alias("cand"))))
-    w = Window.partitionBy("customer_id").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    guess = (timeline.withColumn("guess", F.last("cand", ignorenulls=True).over(w))
-             .filter(F.col("event_id").isNotNull()).select("event_id", "customer_id", "ord", "guess"))
+    # Two levels, so a shopper with a very long history is never one window:
+    # the latest create within the event's UTC day, else the latest create of
+    # the shopper's earlier days (from one summary row per shopper and day).
+    timeline = timeline.withColumn("day", F.floor(F.unix_micros(F.col("ord.ts")) / F.lit(86_400_000_000)))
+    in_day = (Window.partitionBy("customer_id", "day").orderBy("ord")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    timeline = timeline.withColumn("local_guess", F.last("cand", ignorenulls=True).over(in_day))
+    days = timeline.groupBy("customer_id", "day").agg(
+        F.max_by("cand", F.when(F.col("cand").isNotNull(), F.col("ord"))).alias("day_last"))
+    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("prev_last", F.last("day_last", ignorenulls=True).over(earlier)).drop("day_last")
+    guess = (timeline.filter(F.col("event_id").isNotNull()).join(days, ["customer_id", "day"], "left")
+             .select("event_id", "customer_id", "ord", F.coalesce("local_guess", "prev_last").alias("guess")))
     guess = guess.join(cc.select(F.col("session_id").alias("guess"), F.col("k_ord").alias("g_k")), "guess", "left")
     ok = guess.filter(F.col("guess").isNotNull() & (F.col("g_k").isNull() | (F.col("g_k") > F.col("ord"))))
     retry = guess.join(ok.select("event_id"), "event_id", "left_anti").select("event_id", "customer_id", "ord")

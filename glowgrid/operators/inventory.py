@@ -57,12 +57,27 @@ def distinct_movements(transactions: DataFrame) -> DataFrame:
 
 
 def stock_ledger(transactions: DataFrame) -> DataFrame:
-    """Signed movements with a running net change per stock row in (created_at, id) order."""
-    t = distinct_movements(transactions).select("transaction_id", "stock_id", "created_at",
-                                               signed_quantity().alias("signed_quantity"))
-    w = (Window.partitionBy("stock_id").orderBy("created_at", "transaction_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return t.withColumn("running_change", F.sum(F.col("signed_quantity").cast("long")).over(w))
+    """Signed movements with a running net change per stock row in (created_at, id) order.
+
+    The running sum is computed in two levels so that a stock row with a
+    very long history is not sorted in one task: running sums within each
+    (stock, UTC day) slice, plus the total of the stock's earlier days from a
+    window over the per-day sums (one row per stock and day).
+    """
+    t = distinct_movements(transactions).select(
+        "transaction_id", "stock_id", "created_at", signed_quantity().alias("signed_quantity"),
+        F.floor(F.unix_micros("created_at") / F.lit(86_400_000_000)).alias("_day"))
+    days = t.groupBy("stock_id", "_day").agg(F.sum(F.col("signed_quantity").cast("long")).alias("_day_sum"))
+    before = (Window.partitionBy("stock_id").orderBy(F.col("_day").asc_nulls_first())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("_offset", F.coalesce(F.sum("_day_sum").over(before), F.lit(0))).drop("_day_sum")
+    within = (Window.partitionBy("stock_id", "_day").orderBy("created_at", "transaction_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    t = t.withColumn("_local", F.sum(F.col("signed_quantity").cast("long")).over(within))
+    days = days.withColumnRenamed("stock_id", "_sid").withColumnRenamed("_day", "_d")
+    j = t.join(days, (t["stock_id"] == days["_sid"]) & t["_day"].eqNullSafe(days["_d"]), "left")
+    return j.select("transaction_id", "stock_id", "created_at", "signed_quantity",
+                    (F.col("_offset") + F.col("_local")).cast("long").alias("running_change"))
 
 
 def stock_net_change(transactions: DataFrame) -> DataFrame:
