@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from glowgrid.operators.indexing import number_within
 from glowgrid.session import materialize
 
 OPS = ["create", "add_item", "update_quantity", "remove_item", "checkout"]
@@ -287,9 +288,10 @@ def purchase_history(fold: CartFold) -> DataFrame:
     o = fold.orders().filter(F.col("customer_id").isNotNull())
     it = fold.order_items().groupBy("order_id").agg(
         F.count("*").alias("item_count"), F.sum(F.col("quantity").cast("long")).alias("units"))
-    w = Window.partitionBy("customer_id").orderBy("checkout_ts", "order_id")
+    day = F.floor(F.unix_micros("checkout_ts") / F.lit(86_400_000_000))
+    o = number_within(o, "customer_id", day, ["checkout_ts", "order_id"], "order_seq")
     return o.join(it, "order_id", "left").select(
-        "customer_id", F.row_number().over(w).cast("int").alias("order_seq"), "order_id", "order_number",
+        "customer_id", "order_seq", "order_id", "order_number",
         "checkout_ts", "total_cents", F.coalesce("item_count", F.lit(0)).cast("long").alias("item_count"),
         F.coalesce("units", F.lit(0)).cast("long").alias("units"))
 
