@@ -80,7 +80,7 @@ def profile_last_write(customers: DataFrame, updates: DataFrame) -> DataFrame:
     monk_shade, preferences) where preferences is JSON text of settings.
     Each skin field takes its latest non-null update; preference keys are
     merged key by key with the latest value per key winning, over the
-    stored preferences.
+    stored preferences (values are kept as text in the merged document).
     """
     fields = ["skin_tone", "skin_type", "undertone", "monk_shade"]
     per_field = updates.groupBy("customer_id").agg(*[
@@ -90,6 +90,8 @@ def profile_last_write(customers: DataFrame, updates: DataFrame) -> DataFrame:
         .withColumn("ts", F.lit(None).cast("timestamp")).withColumn("_src", F.lit(0))
     upd = updates.select("customer_id", "ts", F.explode(F.from_json("preferences", prefs_map)).alias("k", "v")) \
         .withColumn("_src", F.lit(1))
+    # Only shoppers with preference updates get a rewritten document; the rest keep theirs as stored.
+    stored = stored.join(upd.select("customer_id").distinct(), "customer_id", "left_semi")
     merged = (stored.unionByName(upd).groupBy("customer_id", "k")
               .agg(F.max_by("v", F.struct("_src", "ts")).alias("v"))
               .groupBy("customer_id").agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("k", "v"))))
