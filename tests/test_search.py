@@ -53,3 +53,23 @@ def test_filter_language(spark):
     f = S.filter_column({"@and": [{"@eq": {"content_type": "review"}}, {"@eq": {"rating": 1}}]}, cols)
     assert df.filter(f).count() == 1
     assert df.filter(S.filter_column({"@eq": {"platform": "tiktok"}}, cols)).count() == 2
+
+
+def test_hybrid_ranks_union_of_keyword_and_vector_candidates(spark):
+    corpus = spark.createDataFrame(DOCS, "doc_id string, content string")
+    queries = spark.createDataFrame([(1, "matte lipstick"), (2, "serum")], "query_id int, text string")
+    out = S.hybrid_topk(corpus, queries, k=3, candidates=5).collect()
+    by_q = {}
+    for r in out:
+        by_q.setdefault(r.query_id, []).append(r)
+    assert all(len(v) <= 3 for v in by_q.values())
+    assert by_q[1][0].doc_id in ("d1", "d6") and by_q[1][0].keyword_part > 0
+    for r in out:
+        assert abs(r.score - (0.5 * r.keyword_part + 0.5 * r.vector_part)) < 1e-9
+
+
+def test_hashed_embedding_counts_tokens(spark):
+    df = spark.createDataFrame([("a", "red red blue"), ("b", ""), ("c", None)], "id string, text string")
+    rows = {r.id: r.vec for r in S.hashed_embeddings(df, "id", "text", 64).collect()}
+    assert set(rows) == {"a"}
+    assert sorted(abs(x) for x in rows["a"] if x != 0) in ([1.0, 2.0], [3.0], [1.0])
