@@ -53,11 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` when set. Only when it is
-    unset (a laptop or a test) a fresh local folder is made and registered.
+    unset and Spark runs in local mode (a laptop or a test) a fresh local
+    folder is made and registered; on a cluster an unset value is an error,
+    because a machine-local folder is not visible to the executors.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for intermediate tables")
     local = tempfile.mkdtemp(prefix="glowgrid-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     return local
