@@ -139,7 +139,8 @@ def answer(view: View, catalog: Catalog, request: Request) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         if not dim_names:
-            out = out.join(p, how="inner", on=F.lit(True))
+            # Grand totals: one row on each side, joined on a constant key.
+            out = out.withColumn("_one", F.lit(1)).join(p.withColumn("_one", F.lit(1)), "_one").drop("_one")
             continue
         right = p.select(*[F.col(n).alias(f"_r_{n}") for n in dim_names],
                          *[c for c in p.columns if c not in dim_names])

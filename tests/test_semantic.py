@@ -57,3 +57,8 @@ def test_name_errors(spark):
         answer(_view(), _tables(spark), Request(metrics=["nope"]))
     with pytest.raises(ValueError, match="not reachable"):
         answer(_view(), _tables(spark), Request(metrics=["stores"], dimensions=["status"]))
+
+
+def test_grand_totals_without_dimensions(spark):
+    out = answer(_view(), _tables(spark), Request(metrics=["revenue", "units", "stores"]))
+    assert [tuple(r) for r in out.collect()] == [(22, 9, 2)]
