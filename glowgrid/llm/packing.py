@@ -13,10 +13,13 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,13 +33,14 @@ ISLANDS = 3
 EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
+PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 # Encoded words remembered per Python worker; the memory is emptied when full.
 REMEMBERED_WORDS = 1_000_000
 # Runs of letters, digits and characters outside ASCII; runs of ASCII punctuation.
 _PARTS = re.compile(rb"[0-9a-z\x80-\xff]+|[!-/:-@\[-`{-~]+")
-# Characters next to which such runs may belong together: the apostrophe, and
-# all outside ASCII that are neither letter nor digit.
-_JOINS = re.compile(r"'|[^\w\x00-\x7f]")
+# Characters next to which such runs may belong together: the apostrophe,
+# control characters, and all outside ASCII that are neither letter nor digit.
+_JOINS = re.compile(r"'|[^\w!-~]")
 
 
 class WordEncoder:
@@ -57,18 +61,31 @@ class WordEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
+        """Ids of every text. Words are split, told apart and put together again as Arrow columns; only distinct ones are looked up."""
+        low = pc.ascii_lower(pc.fill_null(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string()), ""))
+        words = pc.ascii_split_whitespace(low)
+        coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-        words = []
-        for t in texts:
-            low = (t or "").encode("utf-8", "surrogatepass").lower()
-            words.append(low.split() if t and _JOINS.search(t) else _PARTS.findall(low))
-        known = self.ids
-        self._learn(list({w for ws in words for w in ws if w not in known}))
-        return [b"".join(map(known.__getitem__, ws)) for ws in words]
-
-    def _learn(self, new: list[bytes]) -> None:
+        distinct = coded.dictionary.to_pylist()
+        self._learn({w for w in distinct if w not in self.ids})
+        ids = pa.array(list(map(self.ids.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        if not len(ids):
+            return [b""] * len(low)
+        # The ids of all texts stand one after the other in one buffer.
+        _, ends, data = ids.buffers()
+        cuts = np.frombuffer(ends, np.int64, len(ids) + 1)[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return [data[x:y].to_pybytes() for x, y in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
+
+    def _learn(self, new: set[bytes]) -> None:
+        """Remember new words, which may hold punctuation; the tokenizer sees each of their parts once."""
+        parts = {w: _PARTS.findall(w) for w in new if not w.isalpha() and not _JOINS.search(w.decode("utf-8", "surrogatepass"))}
+        single = {w for w in new if w not in parts}
+        self._tokenize(list(single.union(*parts.values()).difference(self.ids)))
+        self.ids.update((w, b"".join(map(self.ids.__getitem__, p))) for w, p in parts.items())
+
+    def _tokenize(self, new: list[bytes]) -> None:
         alone: list[bytes] = []
         letters = [w for w in new if w.decode("utf-8", "surrogatepass").isalpha() or alone.append(w)]
         groups = [letters[at : at + 256] for at in range(0, len(letters), 256)]
@@ -84,6 +101,12 @@ class WordEncoder:
             self.ids[w] = np.array(e.ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(data: bytes) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from task to task."""
+    return WordEncoder(data)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text, ended by id 1, in pieces of at most ``length`` ids.
 
@@ -96,18 +119,19 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, id
     vocabulary = spark.sparkContext.broadcast(Path(tokenizer_path).read_bytes())  # one fixed file
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(vocabulary.value)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(vocabulary.value)
         for b in batches:
             rows = []
-            for doc, ids in zip(b["id"], encoder.encode(list(b["text"]))):
+            for doc, ids in zip(b["id"].to_pylist(), encoder.encode(b["text"])):
                 ids += end
                 rows += [(doc, i, i * length, len(part) // 4, part)
                          for i, part in enumerate(ids[at : at + 4 * length] for at in range(0, len(ids), 4 * length))]
-            yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PIECE_TYPES)], names=["id", "piece", "start", "length", "ids"])
 
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .mapInPandas(cut, "id bigint, piece int, start bigint, length bigint, ids binary").withColumnRenamed("id", id_col))
+            .mapInArrow(cut, "id bigint, piece int, start bigint, length bigint, ids binary").withColumnRenamed("id", id_col))
 
 
 class Packing:
