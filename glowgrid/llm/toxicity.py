@@ -17,6 +17,7 @@ import heapq
 import math
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -80,10 +81,13 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 4, epochs: int = 3,
         share = float(toxic.mean()) if len(toxic) else 0.0
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, np.array([0, 0, 0, 4.0 if share > 0.5 else -4.0]))
     words: dict[str, int] = {}
-    bags = [np.array(sorted({words.setdefault(w, len(words)) for w in WORD.findall(t.lower())}), np.int64) for t in texts]
-    grams = [np.array(subwords(w)) for w in words]
-    size = np.array([len(g) for g in grams])
-    start, flat = np.concatenate(([0], np.cumsum(size)[:-1])), np.concatenate(grams)
+    bags = [np.array(sorted({words.setdefault(w, len(words)) for w in WORD.findall(t.lower())}), np.int32) for t in texts]
+    flat, size = array("i"), np.zeros(len(words), np.int32)
+    for w, i in words.items():
+        grams = subwords(w)
+        flat.extend(grams)
+        size[i] = len(grams)
+    flat, start = np.frombuffer(flat, np.int32), np.cumsum(size) - size
     rng = np.random.default_rng(seed)
 
     score = _first_guess(bags, toxic, flat, start, size)
@@ -123,7 +127,8 @@ def _first_guess(bags, toxic, flat, start, size) -> np.ndarray:
     n1, n0 = toxic.sum(), len(toxic) - toxic.sum()
     p = (held.sum(axis=0) + 1) / (n1 + n0 + 2)
     z = (held[1] / n1 - held[0] / n0) / np.sqrt(p * (1 - p) * (1 / n1 + 1 / n0))
-    owner = np.repeat(np.arange(len(size)), size)
+    z = z.astype(np.float32)
+    owner = np.repeat(np.arange(len(size), dtype=np.int32), size)
     order = np.lexsort((-z[flat], owner))
     top = np.where(np.arange(len(flat)) - start[owner] < 3, z[flat][order], 0)
     return np.add.reduceat(top, start) / np.minimum(size, 3)
