@@ -13,13 +13,16 @@ the event order key ``(event_ts, event_id)``:
   one wins.
 
 All steps are keyed by session, customer, item or product reference, so they
-partition across the cluster; none collects a cart or customer into a task.
+partition across the cluster. Only customers with events that name no cart are
+followed one after the other, as a stream of sorted rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,39 +106,47 @@ def _completions(checkouts: DataFrame, carts: DataFrame) -> DataFrame:
 
 
 def _resolve_sessionless(ev: DataFrame, carts: DataFrame) -> DataFrame:
-    """Cart of events naming only a customer: latest-created cart active at the event.
+    """Cart of events naming only a customer: the latest-created cart active at the event.
 
-    First guess: the latest cart the customer created before the event (a
-    window over the customer's creates and these events, no pairs). Only
-    events whose guess was already completed search the customer's other
-    carts, so pair work is limited to that rare remainder.
+    A checkout of this kind completes the cart it finds, which decides what
+    the customer's next event finds, so these customers' creates, checkouts
+    and events are followed in time order. Rows stream through sorted; only
+    the open carts of the customer at hand are held.
     """
     need = ev.filter(F.col("session_id").isNull() & F.col("customer_id").isNotNull() & (F.col("op") != "create")) \
-        .select("event_id", "customer_id", _ord().alias("ord"))
-    cc = carts.filter(F.col("customer_id").isNotNull()).select("session_id", "customer_id", "c_ord", "k_ord")
-    timeline = (need.select("event_id", "customer_id", "ord", F.lit(None).cast("string").alias("cand"))
-                .unionByName(cc.select(F.lit(None).cast("long").alias("event_id"), "customer_id",
-                                       F.col("c_ord").alias("ord"), F.col("session_id").alias("cand"))))
-    # Two levels, so a shopper with a very long history is never one window:
-    # the latest create within the event's UTC day, else the latest create of
-    # the shopper's earlier days (from one summary row per shopper and day).
-    timeline = timeline.withColumn("day", F.floor(F.unix_micros(F.col("ord.ts")) / F.lit(86_400_000_000)))
-    in_day = (Window.partitionBy("customer_id", "day").orderBy("ord")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    timeline = timeline.withColumn("local_guess", F.last("cand", ignorenulls=True).over(in_day))
-    days = timeline.groupBy("customer_id", "day").agg(
-        F.max_by("cand", F.when(F.col("cand").isNotNull(), F.col("ord"))).alias("day_last"))
-    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("prev_last", F.last("day_last", ignorenulls=True).over(earlier)).drop("day_last")
-    guess = (timeline.filter(F.col("event_id").isNotNull()).join(days, ["customer_id", "day"], "left")
-             .select("event_id", "customer_id", "ord", F.coalesce("local_guess", "prev_last").alias("guess")))
-    guess = guess.join(cc.select(F.col("session_id").alias("guess"), F.col("k_ord").alias("g_k")), "guess", "left")
-    ok = guess.filter(F.col("guess").isNotNull() & (F.col("g_k").isNull() | (F.col("g_k") > F.col("ord"))))
-    retry = guess.join(ok.select("event_id"), "event_id", "left_anti").select("event_id", "customer_id", "ord")
-    found = (retry.join(cc, "customer_id")
-             .filter((F.col("c_ord") < F.col("ord")) & (F.col("k_ord").isNull() | (F.col("k_ord") > F.col("ord"))))
-             .groupBy("event_id").agg(F.max_by("session_id", "c_ord").alias("cart")))
-    return ok.select("event_id", F.col("guess").alias("cart")).unionByName(found)
+        .select("customer_id", "ord", "op", F.lit(None).cast("string").alias("cart"), "event_id")
+    known = carts.join(need.select("customer_id").distinct(), "customer_id", "left_semi")
+    no_event = F.lit(None).cast("long").alias("event_id")
+    opened = known.select("customer_id", F.col("c_ord").alias("ord"), F.lit("create").alias("op"),
+                          F.col("session_id").alias("cart"), no_event)
+    closed = known.filter(F.col("k_ord").isNotNull()).select(
+        "customer_id", F.col("k_ord").alias("ord"), F.lit("completed").alias("op"),
+        F.col("session_id").alias("cart"), no_event)
+    timeline = need.unionByName(opened).unionByName(closed)
+    return (timeline.repartition("customer_id").sortWithinPartitions("customer_id", "ord")
+            .select("customer_id", "op", "cart", "event_id").mapInPandas(_follow_customers, "event_id long, cart string"))
+
+
+def _follow_customers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replay sorted customer timelines; yields the cart each customer-only event finds."""
+    customer, active, completed = None, [], set()
+    for batch in batches:
+        found = []
+        for who, op, cart, event in zip(batch["customer_id"], batch["op"], batch["cart"], batch["event_id"]):
+            if who != customer:
+                customer, active, completed = who, [], set()
+            if op == "create":
+                active.append(cart)
+            elif op == "completed":
+                completed.add(cart)
+            else:
+                while active and active[-1] in completed:
+                    active.pop()
+                if active:
+                    found.append((int(event), active[-1]))
+                    if op == "checkout":
+                        active.pop()
+        yield pd.DataFrame(found, columns=["event_id", "cart"])
 
 
 class CartFold:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -91,3 +92,19 @@ def test_fail_fast_load_names_bad_event(spark):
             (2, t(1), "explode", "s1", None, None, None, None, None, None, t(1))]
     with pytest.raises(ValueError, match="2"):
         K.load_events_fail_fast(spark.createDataFrame(rows, schema_of("cart_events")))
+
+
+def test_fold_follows_customer_only_checkouts(spark):
+    # Made-up logs: few customers with many open carts, where half of the events name only the customer.
+    rng = random.Random(11)
+    products = [("P-1", "Velvet Lipstick", Decimal("19.99"))]
+    rows, carts = [], []
+    for eid in range(1, 900):
+        customer, op = f"c{rng.randrange(6)}", rng.choice(["create", "add_item", "add_item", "update_quantity", "remove_item", "checkout"])
+        if op == "create":
+            carts.append((f"s{eid}", customer))
+        session, customer = (carts[-1] if op == "create" else rng.choice(carts)) if carts and (op == "create" or rng.random() < 0.5) else (None, customer)
+        item = f"i{eid}" if op == "add_item" else f"i{rng.randrange(max(1, eid - 60), eid + 1)}"
+        at = t(eid // 3)
+        rows.append((eid, at, op, session, customer, "P-1", None, item, rng.randrange(4), f"k{eid}", at))
+    _compare(spark, rows, products)
