@@ -15,15 +15,10 @@ MENTION_PATTERN = (r"(?i)\*\*([^*]+)\*\*\s*\(ID:\s*([0-9a-f]{8}-[0-9a-f]{4}-[0-9
                    r"\s*-?\s*\$?([0-9.]*)")
 NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
-# Fallback name patterns, tried in this order: bold name with a product word and a price;
-# bold name with a product word and a description; bulleted bold name.
-PRICED_PATTERN = r"(?i)\*\*([^*]+(?:Foundation|Lipstick|Concealer|Blush|Bronzer|Primer)[^*]*)\*\*\s*-\s*\$?([\d.]+)"
-DESCRIBED_PATTERN = r"(?i)\*\*([^*]*(?:Foundation|Lipstick|Concealer|Blush|Bronzer|Primer|Beauty)[^*]*)\*\*\s*-\s*([^$\n]+)"
-BULLET_PATTERN = r"[-•]\s*\*\*([^*]+)\*\*"
-# Words a bulleted bold name must contain to count as a product.
-BULLET_KEYWORDS = ["foundation", "lipstick", "beauty", "concealer", "blush", "glow", "matte", "pro", "ultra"]
-# First words that are a whole brand name on their own.
-ONE_WORD_BRANDS = ["the", "nars", "mac", "nyx"]
+# A bold name without an id behind it: list mark if any, name, and the rest up to the next bold text or line end.
+BOLD_NAME = r"(?m)(^\s*[-*•]\s+)?\*\*([^*\n]+)\*\*(?!\s*\(ID:)([^*\n]*)"
+PRICE_BEHIND = r"^\s*[-–:]?\s*\$\s*([0-9]+(?:\.[0-9]+)?)"
+TEXT_BEHIND = r"^\s*[-–:]\s*\p{L}"
 MAX_FALLBACK = 8
 
 
@@ -58,40 +53,39 @@ def resolve_mentions(mentions: DataFrame, products: DataFrame) -> DataFrame:
                     F.when(hit, F.col("current_price").cast("double")).otherwise(F.col("price")).alias("price"))
 
 
-def _names(text: str, pattern: str, group: int) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), group), lambda x: F.trim(x))
-
-
-def fallback_mentions(conversations: DataFrame) -> DataFrame:
-    """Product names without ids in assistant turns: first pattern that finds any, at most eight per turn."""
-    a = conversations.filter((F.col("role") == "assistant") & F.col("text").isNotNull())
-    priced = F.filter(F.arrays_zip(_names("text", PRICED_PATTERN, 1).alias("name"),
-                                   F.regexp_extract_all("text", F.lit(PRICED_PATTERN), 2).alias("run")),
-                      lambda z: F.length(z["name"]) > 5)
-    priced = F.transform(priced, lambda z: F.struct(z["name"].alias("name"), F.when(
-        z["run"].rlike(NUMBER), z["run"].cast("double")).otherwise(F.lit(0.0)).alias("price")))
-    described = F.transform(
-        F.filter(_names("text", DESCRIBED_PATTERN, 1), lambda n: (F.length(n) > 5) & (F.length(n) < 100)),
-        lambda n: F.struct(n.alias("name"), F.lit(0.0).alias("price")))
-    bullets = F.filter(_names("text", BULLET_PATTERN, 1), lambda n: (F.length(n) > 5) & (F.length(n) < 80))
-
-    def has_kw(n):
-        out = None
-        for w in BULLET_KEYWORDS:
-            c = F.lower(n).contains(w)
-            out = c if out is None else out | c
-        return out
-
-    bullets = F.transform(F.filter(bullets, has_kw), lambda n: F.struct(n.alias("name"), F.lit(0.0).alias("price")))
-    chosen = (F.when(F.size(priced) > 0, priced).when(F.size(described) > 0, described).otherwise(bullets))
-    rows = a.select("conv_id", "turn", F.posexplode(F.slice(chosen, 1, MAX_FALLBACK)).alias("pos", "m"))
-    words = F.split(F.trim("m.name"), r"\s+")
-    brand = (F.when((F.size(words) > 1) & F.lower(words[0]).isin(*ONE_WORD_BRANDS), words[0])
-             .when(F.size(words) > 1, F.concat_ws(" ", words[0], words[1])).otherwise(words[0]))
-    return rows.select("conv_id", "turn", (F.col("pos") + 1).cast("int").alias("mention_seq"),
-                       F.col("m.name").alias("name"), brand.alias("brand"),
-                       F.when(F.lower("m.name").contains("foundation"), "foundation").otherwise("beauty")
-                       .alias("category"), F.col("m.price").alias("price"))
+def _plain(name) -> Column:
+    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+
+
+def fallback_mentions(conversations: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that assistant turns name in bold without an id.
+
+    A bold name counts if it holds a word that ends some catalog name (such as
+    "lipstick"). Names with a price behind them are taken first; a turn
+    without any gives names with a description, else names in a list, at
+    most eight. The brand is a guess: the first (by name) that sells a
+    product so named, else null. Returns conv_id, turn, mention_seq, name,
+    brand and price.
+    """
+    text = conversations.filter((F.col("role") == "assistant") & F.col("text").isNotNull())
+    found = F.arrays_zip(*[F.regexp_extract_all("text", F.lit(BOLD_NAME), i).alias(n) for i, n in enumerate(("mark", "name", "rest"), 1)])
+    rows = text.select("conv_id", "turn", F.posexplode(found).alias("pos", "m")).select(
+        "conv_id", "turn", "pos", F.trim("m.name").alias("name"), _plain("m.name").alias("plain"),
+        F.nullif(F.regexp_extract("m.rest", PRICE_BEHIND, 1), F.lit("")).cast("double").alias("price"),
+        F.col("m.rest").rlike(TEXT_BEHIND).alias("described"), (F.col("m.mark") != "").alias("listed"))
+    kind = F.when(F.col("price").isNotNull(), 1).when(F.col("described"), 2).when(F.col("listed"), 3)
+    catalog = products.filter(F.col("name").isNotNull()).select(_plain("name").alias("plain"), F.trim("brand").alias("brand"))
+    nouns = catalog.select(F.element_at(F.split("plain", " "), -1).alias("word")).distinct()
+    named = (rows.withColumn("kind", kind).filter("kind is not null")
+             .withColumn("word", F.explode(F.array_distinct(F.split("plain", " ")))).join(nouns, "word", "left_semi")
+             .drop("word").distinct())
+    # A turn's names come from one text, so they fit in one row.
+    per_turn = named.groupBy("conv_id", "turn").agg(F.sort_array(F.collect_list(F.struct("kind", "pos", "name", "plain", "price"))).alias("all"))
+    chosen = F.slice(F.filter("all", lambda m: m["kind"] == F.col("all")[0]["kind"]), 1, MAX_FALLBACK)
+    return (per_turn.select("conv_id", "turn", F.posexplode(chosen).alias("seq", "m"))
+            .select("conv_id", "turn", (F.col("seq") + 1).cast("int").alias("mention_seq"), "m.name", "m.plain", "m.price")
+            .join(catalog.groupBy("plain").agg(F.min("brand").alias("brand")), "plain", "left")
+            .select("conv_id", "turn", "mention_seq", "name", "brand", "price"))
 
 
 def history_clean(conversations: DataFrame) -> DataFrame:

@@ -178,7 +178,8 @@ def primary_backfill(faces: DataFrame, customers: DataFrame, dim: int = DIM) ->
         _active_customers(customers), "customer_id", "left_semi")
     per = usable.groupBy("customer_id").agg(
         F.max(F.col("is_primary")).alias("has_primary"),
-        F.min_by("embedding_id", F.struct(-F.unix_micros("created_at"), F.col("embedding_id"))).alias("chosen"))
+        F.min_by("embedding_id", F.struct(
+            F.col("created_at").isNull(), -F.unix_micros("created_at"), F.col("embedding_id"))).alias("chosen"))
     return per.filter(~F.coalesce(F.col("has_primary"), F.lit(False))).select(
         "customer_id", F.col("chosen").alias("embedding_id"))
 

@@ -38,13 +38,15 @@ def test_chat_mentions_and_fallback(spark):
     text = ("Try **Velvet Lip** (ID: 0A1B2C3D-0000-4000-8000-00000000000F) - $19.99 and "
             "**Glow Drops**(id:0a1b2c3d-0000-4000-8000-000000000010)$1.2.3 or **Plain** (ID: 0a1b2c3d-0000-4000-8000-000000000011)")
     conv = spark.createDataFrame([(1, 2, "assistant", text), (1, 3, "user", text), (2, 1, "assistant", "   "),
-                                  (3, 1, "assistant", "- **Ultra Matte Stick** is great\n- **Nice Thing** too")],
+                                  (3, 1, "assistant", "- **Ultra Matte  Stick** is great\n- **Nice Thing** too"),
+                                  (4, 1, "assistant", "**Bold Stick**: soft\n**Bold Drops** - $12.50\n**Cheap Drops** $3\n- **Plain Drops**")],
                                  "conv_id bigint, turn bigint, role string, text string")
     m = [tuple(r) for r in CH.product_mentions(conv).orderBy("mention_seq").collect()]
     assert m == [(1, 2, 1, "Velvet Lip", "0a1b2c3d-0000-4000-8000-00000000000f", 19.99),
                  (1, 2, 2, "Glow Drops", "0a1b2c3d-0000-4000-8000-000000000010", None),
                  (1, 2, 3, "Plain", "0a1b2c3d-0000-4000-8000-000000000011", 0.0)]
-    fb = [(r.name, r.brand) for r in CH.fallback_mentions(conv).collect()]
-    assert fb == [("Ultra Matte Stick", "Ultra Matte")]
+    products = spark.createDataFrame([("ultra matte stick", " Zed "), ("Ultra Matte Stick", "Acme"), ("Rain Drops", "Acme")], "name string, brand string")
+    fb = {(r.conv_id, r.mention_seq): (r.name, r.brand, r.price) for r in CH.fallback_mentions(conv, products).collect()}
+    assert fb == {(3, 1): ("Ultra Matte  Stick", "Acme", None), (4, 1): ("Bold Drops", None, 12.5), (4, 2): ("Cheap Drops", None, 3.0)}
     hist = {r.conv_id: r.message_count for r in CH.history_clean(conv).collect()}
-    assert hist == {1: 2, 3: 1}
+    assert hist == {1: 2, 3: 1, 4: 1}
