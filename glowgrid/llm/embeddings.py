@@ -54,7 +54,8 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col: str = "ve
     prepare(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v")).withColumn("fine", usable(F.col("v")))
     distinct = materialize(
-        rows.filter("fine").groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "vectors")
+        rows.filter("fine").groupBy("v").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
+        .withColumn("unit", F.pandas_udf(_unit, "array<double>")("v")), "vectors")
     links = materialize(_join_blocks(_blocks(distinct, min_cosine), min_cosine), "vector_links")
     groups = connected_components(links.filter("least is not null").select(F.col("node").alias("a"), F.col("least").alias("b")))
     counts = links.groupBy("node").agg(F.sum("n").alias("n"))
@@ -68,6 +69,16 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.95, id_col: str = "ve
                       (F.col("id") == F.col("component")).alias("kept"))
 
 
+def _unit(vectors: pd.Series) -> pd.Series:
+    """Vectors scaled to length 1; first by their largest component, so that squares neither overflow nor vanish."""
+
+    def scale(v: np.ndarray) -> np.ndarray:
+        v = v / np.abs(v).max()
+        return v / np.sqrt(v @ v)
+
+    return vectors.map(scale)
+
+
 def _blocks(distinct: DataFrame, min_cosine: float) -> DataFrame:
     """Intervals of the grid order: packed vectors with the box they span in the leading principal dimensions.
 
@@ -78,11 +89,8 @@ def _blocks(distinct: DataFrame, min_cosine: float) -> DataFrame:
     longest = distinct.agg(F.max(F.size("v"))).first()[0]
     if longest is None:
         return distinct.sparkSession.createDataFrame([], BLOCK_TYPE)
-    # Scaled by the largest component first, so that squares neither overflow nor vanish.
-    scaled = F.transform("v", lambda x: x / F.array_max(F.transform("v", F.abs)))
-    norm = F.sqrt(F.aggregate("s", F.lit(0.0), lambda a, x: a + x * x))
-    unit = distinct.select("node", "copies", F.size("v").alias("length"), scaled.alias("s")).select(
-        "node", "copies", "length", F.concat(F.transform("s", lambda x: x / norm), F.array_repeat(F.lit(0.0), F.lit(longest) - F.col("length"))).alias("u"))
+    unit = distinct.select("node", "copies", F.size("v").alias("length"), F.concat(
+        "unit", F.array_repeat(F.lit(0.0), F.lit(longest) - F.size("v"))).alias("u"))
     dims = min(GRID_DIMS, longest)
     framed = unit.withColumn("features", array_to_vector("u"))
     # One pass adds up the covariance matrix on the executors; its size is that of a vector squared.
