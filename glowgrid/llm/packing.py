@@ -34,6 +34,8 @@ EPOCHS = 2
 POPULATION = 4
 GENERATIONS = 6
 PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+# Bytes of text that are encoded together; the more, the fewer look-ups of common words.
+TEXT_BYTES = 32 << 20
 # Encoded words remembered per Python worker; the memory is emptied when full.
 REMEMBERED_WORDS = 1_000_000
 # Runs of letters, digits and characters outside ASCII; runs of ASCII punctuation.
@@ -63,14 +65,20 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """Ids of every text. Words are split, told apart and put together again as Arrow columns; only distinct ones are looked up."""
-        low = pc.ascii_lower(pc.fill_null(pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string()), ""))
+        given = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        # Put together with an empty array, a slice becomes an array of its own; Arrow misreads some lower-cased slices.
+        low = pc.ascii_lower(pc.fill_null(pa.concat_arrays([given, given[:0]]), ""))
         words = pc.ascii_split_whitespace(low)
         coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
         if len(self.ids) > REMEMBERED_WORDS:
             self.ids.clear()
-        distinct = coded.dictionary.to_pylist()
-        self._learn({w for w in distinct if w not in self.ids})
-        ids = pa.array(list(map(self.ids.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.ids.get, distinct))
+        new = [i for i, x in enumerate(found) if x is None]
+        self._learn({distinct[i] for i in new})
+        for i in new:
+            found[i] = self.ids[distinct[i]]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
         if not len(ids):
             return [b""] * len(low)
         # The ids of all texts stand one after the other in one buffer.
@@ -101,6 +109,20 @@ class WordEncoder:
             self.ids[w] = np.array(e.ids, "<u4").tobytes()
 
 
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.Array]]:
+    """Ids and texts of consecutive batches, as many as hold about ``TEXT_BYTES``."""
+    ids, texts, size = [], [], 0
+    for b in batches:
+        ids += b["id"].to_pylist()
+        texts.append(b["text"].cast(pa.large_string()))
+        size += b["text"].nbytes
+        if size >= TEXT_BYTES:
+            yield ids, pa.concat_arrays(texts)
+            ids, texts, size = [], [], 0
+    if texts:
+        yield ids, pa.concat_arrays(texts)
+
+
 @lru_cache(maxsize=1)
 def worker_encoder(data: bytes) -> WordEncoder:
     """The encoder of this Python worker, which keeps its words from task to task."""
@@ -121,9 +143,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, length: int = 4096, id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(vocabulary.value)
-        for b in batches:
+        for docs_in, texts in gather(batches):
             rows = []
-            for doc, ids in zip(b["id"].to_pylist(), encoder.encode(b["text"])):
+            for doc, ids in zip(docs_in, encoder.encode(texts)):
                 ids += end
                 rows += [(doc, i, i * length, len(part) // 4, part)
                          for i, part in enumerate(ids[at : at + 4 * length] for at in range(0, len(ids), 4 * length))]
