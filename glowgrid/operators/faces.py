@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from glowgrid.functions.vectors import l2_distance, vector_status
 from glowgrid.operators.knn import nearest
 from glowgrid.operators.topk import top_k_per_group
+from glowgrid.session import materialize, publish
 
 DIM = 128
 
@@ -165,11 +166,39 @@ def register_requests(requests: DataFrame, customers: DataFrame, dim: int = DIM)
         "accepted", F.col("reason") == "ok")
 
 
-def accepted_vectors(decisions: DataFrame) -> DataFrame:
-    """Accepted requests as face-store rows: active and not primary."""
-    return decisions.filter("accepted").select(
-        "embedding_id", "customer_id", "embedding", F.lit(True).alias("is_active"),
-        F.lit(False).alias("is_primary"))
+def register(requests: DataFrame, faces: DataFrame, customers: DataFrame, out_dir: str, dim: int = DIM) -> DataFrame:
+    """Decide on new vectors, and write the face store with the accepted ones and the table of rejected requests.
+
+    ``out_dir`` gets ``face_embeddings`` and ``rejected_requests``. Accepted
+    vectors are stored active and not primary. One whose id is in the store
+    already replaces that row, so a repeated request changes nothing.
+    """
+    decisions = materialize(register_requests(requests, customers, dim), "face-requests")
+    accepted = decisions.filter("accepted").select(
+        "embedding_id", "customer_id", "embedding", F.lit(True).alias("is_active"), F.lit(False).alias("is_primary"))
+    others = faces.join(accepted.select("embedding_id"), "embedding_id", "left_anti")
+    publish(others.unionByName(accepted, allowMissingColumns=True), out_dir, "face_embeddings")
+    publish(decisions.filter(~F.col("accepted")).select("embedding_id", "customer_id", "reason"), out_dir, "rejected_requests")
+    return decisions.select("embedding_id", "customer_id", "accepted", "reason")
+
+
+def vectors_to_deactivate(faces: DataFrame, dim: int = DIM) -> DataFrame:
+    """Active vectors that can't serve: unusable ones, and all but the first of a shopper's usable primaries."""
+    active = faces.filter(F.col("is_active")).select(
+        "embedding_id", "customer_id", F.col("is_primary"), (vector_status("embedding", dim) == "ok").alias("ok"))
+    first = active.filter(F.col("ok") & F.col("is_primary")).groupBy("customer_id").agg(
+        F.min("embedding_id").alias("first_primary"))
+    reason = (F.when(~F.col("ok"), "unusable")
+              .when(F.col("is_primary") & (F.col("embedding_id") > F.col("first_primary")), "extra_primary"))
+    return (active.join(first, "customer_id", "left").select("embedding_id", "customer_id", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
+def with_deactivated(faces: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The face store with the given vectors set inactive and all others unchanged."""
+    off = vectors.select("embedding_id", F.lit(True).alias("_off"))
+    return faces.join(off, "embedding_id", "left").withColumn(
+        "is_active", F.when(F.col("_off"), False).otherwise(F.col("is_active"))).select(faces.columns)
 
 
 def primary_backfill(faces: DataFrame, customers: DataFrame, dim: int = DIM) -> DataFrame:

@@ -1,35 +1,26 @@
 """Search corpora and ranked retrieval (BM25, attribute filters, hybrid).
 
 The corpus is tokenised once into a postings table (doc, term, tf). A batch
-of queries is answered with an equi-join of the (broadcast, small) query
-terms against the postings, so only postings of query terms are touched;
+of queries is answered with an equi-join of the query terms against the postings, so only postings of query terms are touched;
 document frequencies are counted for those terms alone. Scores, filters and
 top-k all stay in Spark.
 """
 
 from __future__ import annotations
 
-import sys
 from typing import Any
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
 from glowgrid.operators.ingredients import ingredient_flatten
 from glowgrid.operators.social import distinct_reviews, latest_mentions
-from glowgrid.operators.topk import broadcast_if_small, top_k_per_group
-
-# Ship this module's helpers with its UDFs, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from glowgrid.operators.topk import top_k_per_group
+from glowgrid.session import materialize
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 K1 = 1.2
 B = 0.75
-MAX_BROADCAST_QUERY_TERMS = 1_000_000
 
 
 def tokens(text) -> Column:
@@ -96,7 +87,6 @@ class Bm25Index:
     def score(self, queries: DataFrame, id_col: str = "query_id", text_col: str = "text") -> DataFrame:
         """(query id, doc_id, score) for documents sharing a term with the query."""
         q = queries.select(id_col, F.explode(F.array_distinct(tokens(text_col))).alias("term"))
-        q = broadcast_if_small(q, MAX_BROADCAST_QUERY_TERMS)
         hits = self.postings.join(q.select("term").distinct(), "term", "left_semi")
         df = hits.groupBy("term").agg(F.count("*").alias("df"))
         n_docs, avgdl = self.stats()
@@ -167,72 +157,46 @@ def filtered_bm25_topk(corpus: DataFrame, requests: list[tuple[int, str, dict]],
     return top.select(F.col("request_id").cast("int"), F.col("rank").cast("int"), "doc_id", "score")
 
 
-def hashed_embeddings(df: DataFrame, id_col: str, text_col: str, dims: int = 256) -> DataFrame:
-    """Dense hashed bag-of-words text embedding per row: (id, vec array<float>), not normalised.
+def hashed_terms(df: DataFrame, id_col: str, text_col: str, dims: int = 256) -> DataFrame:
+    """Text embedding by hashed terms, as rows (id, bucket, weight) of its non-zero components.
 
-    Tokens are hashed into ``dims`` buckets (signed by a second hash bit to
-    reduce collisions' bias); rows without tokens get no vector. Cosine
-    similarity divides by the norms, so no normalisation is stored.
+    Terms fall into ``dims`` buckets with a sign from another bit of their
+    hash, so that different terms of one bucket cancel out on average. A text
+    without terms has no rows.
     """
-    t = df.select(id_col, F.explode(tokens(text_col)).alias("term"))
     h = F.xxhash64("term")
-    signed = t.select(id_col, F.pmod(h, F.lit(dims)).cast("int").alias("bucket"),
-                      F.when(F.pmod(F.shiftright(h, 20), F.lit(2)) == 0, 1.0).otherwise(-1.0).alias("w"))
-    sparse = signed.groupBy(id_col, "bucket").agg(F.sum("w").alias("w"))
-    rows = sparse.groupBy(id_col).agg(F.collect_list("bucket").alias("b"), F.collect_list("w").alias("w"))
-    return rows.select(id_col, _densify_udf(dims)("b", "w").alias("vec")).filter(
-        F.exists("vec", lambda x: x != 0))
-
-
-def _densify_udf(dims: int):
-    @F.pandas_udf(ArrayType(FloatType()))
-    def densify(buckets: pd.Series, weights: pd.Series) -> pd.Series:
-        out = []
-        for b, w in zip(buckets, weights):
-            v = np.zeros(dims, dtype=np.float32)
-            np.add.at(v, np.asarray(b, dtype=np.int64), np.asarray(w, dtype=np.float32))
-            out.append(v)
-        return pd.Series(out)
+    sign = F.when(F.pmod(F.shiftright(h, 20), F.lit(2)) == 0, 1.0).otherwise(-1.0)
+    return (df.select(id_col, F.explode(tokens(text_col)).alias("term"))
+            .groupBy(id_col, F.pmod(h, F.lit(dims)).alias("bucket")).agg(F.sum(sign).alias("weight"))
+            .filter(F.col("weight") != 0))
 
-    return densify
 
-
-def hybrid_topk(corpus: DataFrame, queries: DataFrame, k: int = 10, alpha: float = 0.5, dims: int = 256,
-                candidates: int = 50) -> DataFrame:
+def hybrid_topk(corpus: DataFrame, queries: DataFrame, k: int = 10, alpha: float = 0.5, dims: int = 256) -> DataFrame:
     """Rank by alpha * (BM25 / best BM25 of the query) + (1 - alpha) * cosine of hashed text embeddings.
 
-    Retrieval then re-ranking: each query takes its ``candidates`` best
-    documents by BM25 (postings join) and its ``candidates`` nearest by
-    vector (blocked exact neighbour search over the document embeddings); the
-    union is scored by both parts and the best k kept. No query is compared
-    with every document row by row.
+    Every document that shares a term or an embedding bucket with the query is
+    scored, by equi-joins on terms and on buckets; all others score 0 and are
+    left out. A negative cosine counts as 0.
     """
-    from glowgrid.functions.vectors import cosine
-    from glowgrid.operators.knn import nearest
-
     bm = Bm25Index(corpus).score(queries).filter(F.col("score") > 0)
     best = bm.groupBy("query_id").agg(F.max("score").alias("best"))
-    bm = bm.join(best, "query_id").select("query_id", "doc_id", (F.col("score") / F.col("best")).alias("kw"))
-    kw_top = top_k_per_group(bm, ["query_id"], [F.col("kw").desc(), F.col("doc_id")], candidates).drop("rank")
-    from glowgrid.session import materialize
-
-    qv = hashed_embeddings(queries, "query_id", "text", dims)
-    dv = materialize(hashed_embeddings(corpus, "doc_id", "content", dims), "doc-embeddings")
-    probes = qv.select(F.col("query_id").cast("string").alias("probe_id"), "vec")
-    gallery = dv.select(F.col("doc_id").alias("embedding_id"), F.lit(None).cast("string").alias("customer_id"), "vec")
-    near = nearest(probes, gallery, "cosine", candidates, 0.0)
-    cand = kw_top.select("query_id", "doc_id")
-    if near is not None:
-        cand = cand.unionByName(near.select(F.col("probe_id").cast(queries.schema["query_id"].dataType)
-                                            .alias("query_id"), F.col("embedding_id").alias("doc_id")))
-    cand = cand.distinct()
-    scored = (cand.join(qv.withColumnRenamed("vec", "qvec"), "query_id", "left")
-              .join(dv.withColumnRenamed("vec", "dvec"), "doc_id", "left")
-              .withColumn("vec_part", F.coalesce(F.greatest(F.lit(0.0), cosine("qvec", "dvec")), F.lit(0.0)))
-              .join(bm, ["query_id", "doc_id"], "left")
-              .withColumn("kw", F.coalesce("kw", F.lit(0.0))))
-    scored = scored.withColumn("score", alpha * F.col("kw") + (1 - alpha) * F.col("vec_part")).filter(
-        F.col("score") > 0)
-    top = top_k_per_group(scored, ["query_id"], [F.col("score").desc(), F.col("doc_id")], k)
+    keyword = bm.join(best, "query_id").select(
+        "query_id", "doc_id", (F.col("score") / F.col("best")).alias("keyword_part"), F.lit(0.0).alias("vector_part"))
+
+    q = hashed_terms(queries, "query_id", "text", dims)
+    d = materialize(hashed_terms(corpus, "doc_id", "content", dims), "document-terms")
+    square = F.sum(F.col("weight") * F.col("weight"))
+    dot = (q.join(d.withColumnRenamed("weight", "doc_weight"), "bucket")
+           .groupBy("query_id", "doc_id").agg(F.sum(F.col("weight") * F.col("doc_weight")).alias("dot"))
+           .filter(F.col("dot") > 0))
+    near = (dot.join(q.groupBy("query_id").agg(square.alias("q2")), "query_id")
+            .join(d.groupBy("doc_id").agg(square.alias("d2")), "doc_id")
+            .select("query_id", "doc_id", F.lit(0.0).alias("keyword_part"),
+                    (F.col("dot") / F.sqrt(F.col("q2") * F.col("d2"))).alias("vector_part")))
+
+    scored = keyword.unionByName(near).groupBy("query_id", "doc_id").agg(
+        F.sum("keyword_part").alias("keyword_part"), F.sum("vector_part").alias("vector_part"))
+    scored = scored.withColumn("score", alpha * F.col("keyword_part") + (1 - alpha) * F.col("vector_part"))
+    top = top_k_per_group(scored.filter(F.col("score") > 0), ["query_id"], [F.col("score").desc(), F.col("doc_id")], k)
     return top.select(F.col("query_id").cast("int"), F.col("rank").cast("int"), "doc_id", "score",
-                      F.col("kw").alias("keyword_part"), F.col("vec_part").alias("vector_part"))
+                      "keyword_part", "vector_part")

@@ -18,13 +18,3 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
     """Keep the first ``k`` rows of every group by ``order_cols``; number them 1..k."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The count is one cheap aggregate job; above the bound the caller's join
-    stays a shuffle join and adaptive execution picks the strategy.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

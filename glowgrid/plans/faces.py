@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glowgrid.operators import faces as FA
 from glowgrid.plans.common import open_catalog
-from glowgrid.session import publish
+from glowgrid.session import materialize, publish, scratch_path
 
 
 def vector_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,3 +35,14 @@ def deactivate_faces_of_inactive(spark: SparkSession, base_dir: str, out_dir: st
     if out_dir:
         publish(FA.with_inactive_deactivated(c.face_embeddings, c.customers), out_dir, "face_embeddings")
     return FA.deactivate_inactive_counts(c.face_embeddings, c.customers)
+
+
+def face_store_cleanup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Vectors that can't serve, with the reason; writes the face store with them inactive.
+
+    The store goes to ``out_dir``, or to a new folder beside the checkpoints when none is given.
+    """
+    store = open_catalog(spark, base_dir).face_embeddings
+    chosen = materialize(FA.vectors_to_deactivate(store), "face-cleanup")
+    publish(FA.with_deactivated(store, chosen), out_dir or scratch_path(spark, "face-store"), "face_embeddings")
+    return chosen

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -55,21 +57,35 @@ def test_filter_language(spark):
     assert df.filter(S.filter_column({"@eq": {"platform": "tiktok"}}, cols)).count() == 2
 
 
-def test_hybrid_ranks_union_of_keyword_and_vector_candidates(spark):
-    corpus = spark.createDataFrame(DOCS, "doc_id string, content string")
-    queries = spark.createDataFrame([(1, "matte lipstick"), (2, "serum")], "query_id int, text string")
-    out = S.hybrid_topk(corpus, queries, k=3, candidates=5).collect()
-    by_q = {}
-    for r in out:
-        by_q.setdefault(r.query_id, []).append(r)
-    assert all(len(v) <= 3 for v in by_q.values())
-    assert by_q[1][0].doc_id in ("d1", "d6") and by_q[1][0].keyword_part > 0
-    for r in out:
-        assert abs(r.score - (0.5 * r.keyword_part + 0.5 * r.vector_part)) < 1e-9
+def test_hybrid_equals_full_scoring(spark):
+    # Made-up texts: far more matching documents than are asked for, and so many buckets that no two terms share one.
+    rng = random.Random(5)
+    words = ["matte", "lipstick", "serum", "glow", "vegan", "cream", "shade", "soft"]
+    docs = [(f"d{i:03}", " ".join(rng.choices(words, k=rng.randint(1, 9)))) for i in range(150)] + DOCS[3:5]
+    queries = {1: "matte lipstick", 2: "serum serum glow", 3: "absent"}
+    got = {(r.query_id, r.doc_id): r for r in S.hybrid_topk(
+        spark.createDataFrame(docs, "doc_id string, content string"),
+        spark.createDataFrame(list(queries.items()), "query_id int, text string"), k=200, alpha=0.3, dims=1 << 30).collect()}
+    expected = {}
+    for qid, text in queries.items():
+        keyword, q = _bm25(docs, text), Counter(text.split())
+        for doc, content in docs:
+            d = Counter((content or "").split())
+            dot = sum(n * d[w] for w, n in q.items())
+            if dot:
+                cosine = dot / math.sqrt(sum(n * n for n in q.values()) * sum(n * n for n in d.values()))
+                expected[qid, doc] = 0.3 * keyword[doc] / max(keyword.values()) + 0.7 * cosine
+    assert got.keys() == expected.keys()
+    for key, score in expected.items():
+        assert got[key].score == pytest.approx(score, rel=1e-9)
+    for qid in (1, 2):
+        ranked = sorted((r for (q, _), r in got.items() if q == qid), key=lambda r: r.rank)
+        assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
+        assert all(a.score >= b.score for a, b in zip(ranked, ranked[1:]))
 
 
-def test_hashed_embedding_counts_tokens(spark):
+def test_hashed_terms_count_terms(spark):
     df = spark.createDataFrame([("a", "red red blue"), ("b", ""), ("c", None)], "id string, text string")
-    rows = {r.id: r.vec for r in S.hashed_embeddings(df, "id", "text", 64).collect()}
-    assert set(rows) == {"a"}
-    assert sorted(abs(x) for x in rows["a"] if x != 0) in ([1.0, 2.0], [3.0], [1.0])
+    rows = S.hashed_terms(df, "id", "text", 1 << 30).collect()
+    assert {r.id for r in rows} == {"a"}
+    assert sorted(abs(r.weight) for r in rows) == [1.0, 2.0]
