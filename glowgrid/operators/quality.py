@@ -175,3 +175,16 @@ def merge_upsert(target: DataFrame, changes: DataFrame, key: str, order_col: str
         else:
             out.append(F.col(f"t_{c}").alias(c))
     return j.select(*out)
+
+
+def repeated_values(df: DataFrame, *columns: Column) -> DataFrame:
+    """One row: rows_checked, those with no null in ``columns``, and violations, those whose values other rows have too."""
+    counts = df.select(*[c.alias(f"k{i}") for i, c in enumerate(columns)]).dropna().groupBy(
+        *[f"k{i}" for i in range(len(columns))]).count()
+    n, repeated = F.sum("count"), F.sum(F.when(F.col("count") > 1, F.col("count")))
+    return counts.agg(F.coalesce(n, F.lit(0)).alias("rows_checked"), F.coalesce(repeated, F.lit(0)).alias("violations"))
+
+
+def failed_identity(df: DataFrame, left: Column, right: Column) -> DataFrame:
+    """One row: rows_checked, those with both sides known, and violations, those whose sides differ."""
+    return df.agg(F.count(left == right).alias("rows_checked"), F.count_if(left != right).alias("violations"))

@@ -17,26 +17,29 @@ from glowgrid.operators.topk import top_k_per_group
 HASHTAG_PATTERN = r"#([\p{L}\p{N}_]+)"
 
 
-def latest_mentions(mentions: DataFrame) -> DataFrame:
-    """One row per mention_id: the copy with the greatest ``ingested_at``."""
-    cols = mentions.columns
+def latest_mentions(mentions: DataFrame, *columns: str) -> DataFrame:
+    """One row per mention_id: the copy with the greatest ``ingested_at``.
+
+    With ``columns``, only these and mention_id are kept, so that no other is read.
+    """
+    cols = ["mention_id", *columns] if columns else mentions.columns
     return (mentions.groupBy("mention_id")
             .agg(F.max_by(F.struct(*cols), F.col("ingested_at")).alias("m"))
             .select("m.*"))
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Reviews with whole-row repeats removed."""
-    return reviews.dropDuplicates()
+def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+    """Reviews without repeated copies; with ``columns``, only these and review_id are kept and read."""
+    return (reviews.select("review_id", *columns) if columns else reviews).dropDuplicates()
 
 
-def valid_approved_reviews(reviews: DataFrame) -> DataFrame:
-    return distinct_reviews(reviews.filter(F.col("is_approved") & F.col("rating").between(1, 5)))
+def valid_approved_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
+    return distinct_reviews(reviews.filter(F.col("is_approved") & F.col("rating").between(1, 5)), *columns)
 
 
 def rating_summary(reviews: DataFrame, min_reviews: int = 100, min_avg: float = 4.0) -> DataFrame:
     """Average rating, review count and five-star count per product from approved reviews."""
-    r = valid_approved_reviews(reviews)
+    r = valid_approved_reviews(reviews, "product_id", "rating")
     agg = r.groupBy("product_id").agg(
         F.countDistinct("review_id").alias("review_count"),
         F.avg("rating").alias("avg_rating"),
@@ -57,7 +60,8 @@ def five_star_top(reviews: DataFrame, products: DataFrame, k: int = 10) -> DataF
 
 def reviews_by_skin_segment(reviews: DataFrame) -> DataFrame:
     """Ratings per product and reviewer skin tone, type and undertone (lower-cased, trimmed)."""
-    r = valid_approved_reviews(reviews).filter(
+    r = valid_approved_reviews(
+        reviews, "product_id", "rating", "reviewer_skin_tone", "reviewer_skin_type", "reviewer_undertone").filter(
         F.col("reviewer_skin_tone").isNotNull() & F.col("reviewer_skin_type").isNotNull()
         & F.col("reviewer_undertone").isNotNull())
     r = r.select("product_id", "review_id", "rating",
@@ -70,7 +74,8 @@ def reviews_by_skin_segment(reviews: DataFrame) -> DataFrame:
 
 def engagement_by_platform(mentions: DataFrame) -> DataFrame:
     """Engagement totals per product and normalised platform from the latest snapshots."""
-    m = latest_mentions(mentions).withColumn("platform", F.lower(F.trim("platform")))
+    m = latest_mentions(
+        mentions, "product_id", "platform", "likes", "comments", "shares", "views").withColumn("platform", F.lower(F.trim("platform")))
     return m.groupBy("product_id", "platform").agg(
         F.countDistinct("mention_id").alias("mentions"),
         F.sum("likes").alias("likes"), F.sum("comments").alias("comments"),
@@ -113,7 +118,7 @@ def trending_hourly(mentions: DataFrame, viral_factor: float = 3.0) -> DataFrame
     windows. Both windows run on the hourly aggregate, whose size is bounded
     by products x hours, not by mentions.
     """
-    h = hourly_mentions(latest_mentions(mentions))
+    h = hourly_mentions(latest_mentions(mentions, "posted_at", "product_id", "sentiment_score", "platform"))
     h = h.withColumn("score", F.col("velocity") * (1 + F.coalesce(F.col("mean_sentiment"), F.lit(0.0))))
     h = h.withColumn("trend_rank", F.rank().over(
         Window.partitionBy("window_start").orderBy(F.col("score").desc())))
@@ -127,7 +132,7 @@ def trending_hourly(mentions: DataFrame, viral_factor: float = 3.0) -> DataFrame
 
 def hashtag_top(mentions: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` hashtags per product and UTC day, with the day's total occurrences."""
-    m = latest_mentions(mentions).filter(F.col("content_text").isNotNull() & F.col("posted_at").isNotNull())
+    m = latest_mentions(mentions, "product_id", "posted_at", "content_text").filter(F.col("content_text").isNotNull() & F.col("posted_at").isNotNull())
     tags = m.select("product_id", utc_date("posted_at").alias("day"),
                     F.explode(F.regexp_extract_all("content_text", F.lit(HASHTAG_PATTERN), 1)).alias("tag"))
     counts = tags.groupBy("product_id", "day", F.lower("tag").alias("tag")).count()
@@ -140,9 +145,9 @@ def hashtag_top(mentions: DataFrame, k: int = 3) -> DataFrame:
 
 def social_metrics_by_product(reviews: DataFrame, mentions: DataFrame) -> DataFrame:
     """Review and mention metrics per product, each aggregated on its own table first."""
-    r = distinct_reviews(reviews).groupBy("product_id").agg(
+    r = distinct_reviews(reviews, "product_id", "rating").groupBy("product_id").agg(
         F.countDistinct("review_id").alias("review_count"), F.avg("rating").alias("avg_rating"))
-    m = latest_mentions(mentions).groupBy("product_id").agg(
+    m = latest_mentions(mentions, "product_id", "likes", "comments", "shares").groupBy("product_id").agg(
         F.countDistinct("mention_id").alias("mention_count"),
         F.sum(F.col("likes") + F.col("comments") + F.col("shares")).alias("total_engagement"))
     j = r.join(m, "product_id", "full_outer")
@@ -161,7 +166,8 @@ def influencer_metrics(mentions: DataFrame, min_followers: int = INFLUENCER_MIN_
     ``min_followers`` followers. Viral hours come from :func:`trending_hourly`
     over all mentions, so a product counts as viral from its whole feed.
     """
-    snaps = latest_mentions(mentions)
+    snaps = latest_mentions(
+        mentions, "product_id", "author_handle", "author_follower_count", "likes", "comments", "shares")
     inf = snaps.filter(F.col("author_follower_count") >= min_followers)
     per = inf.groupBy("product_id").agg(
         F.countDistinct("mention_id").alias("influencer_mention_count"),

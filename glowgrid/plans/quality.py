@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowgrid.operators import quality as Q
+from glowgrid.operators.cart import CartFold
+from glowgrid.operators.inventory import distinct_movements, signed_quantity
 from glowgrid.plans.common import open_catalog
 from glowgrid.session import scratch_path
 from glowgrid.sources.tables import DOMAIN_TABLES
@@ -67,3 +71,28 @@ def csv_load_audit(spark: SparkSession, base_dir: str, work_dir: str | None = No
             F.lit(diff == 0).alias("round_trip_equal"))
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows checked and violations per declared unique column set and per money or stock identity."""
+    c = open_catalog(spark, base_dir)
+    fold = CartFold(c.cart_events, c.products)
+    items, col = fold.order_items(), F.col
+    item_sums = items.groupBy("order_id").agg(F.sum("subtotal_cents").alias("items_cents"))
+    orders = fold.orders().join(item_sums, "order_id", "left")
+    moves = distinct_movements(c.inventory_transactions)
+    rules = {
+        "email": Q.repeated_values(c.customers, F.lower(F.trim("email"))),
+        "product_sku": Q.repeated_values(c.products, col("sku")),
+        "variant_sku": Q.repeated_values(c.product_variants, col("sku")),
+        "location_code": Q.repeated_values(c.locations, col("location_code")),
+        "stock_place": Q.repeated_values(c.stock_levels, col("product_id"), col("variant_id"), col("location_id")),
+        "item_subtotal": Q.failed_identity(items, col("subtotal_cents"), col("unit_price_cents") * col("quantity")),
+        "order_subtotal": Q.failed_identity(orders, col("subtotal_cents"), F.coalesce("items_cents", F.lit(0))),
+        "order_total": Q.failed_identity(
+            orders, col("total_cents"),
+            col("subtotal_cents") + col("tax_cents") + col("shipping_cents") - col("discount_cents")),
+        "movement": Q.failed_identity(moves, col("quantity_after"), col("quantity_before") + signed_quantity()),
+    }
+    rows = [df.select(F.lit(rule).alias("rule"), "rows_checked", "violations") for rule, df in rules.items()]
+    return reduce(DataFrame.unionByName, rows)
