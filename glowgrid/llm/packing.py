@@ -35,7 +35,7 @@ POPULATION = 4
 GENERATIONS = 6
 PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
 # Bytes of text that are encoded together; the more, the fewer look-ups of common words.
-TEXT_BYTES = 32 << 20
+TEXT_BYTES = 16 << 20
 # Encoded words remembered per Python worker; the memory is emptied when full.
 REMEMBERED_WORDS = 1_000_000
 # Runs of letters, digits and characters outside ASCII; runs of ASCII punctuation.
