@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from glowgrid.llm.session import prepare
 from glowgrid.session import materialize
 
-MASKS = ("11101101", "11011011", "10110111", "11110011")
+# Together the masks miss nothing: in any 13 words or more of which at least
+# 80 % are equal, and in a whole item of 8 to 12 words with as many equal ones,
+# some seed sees equal words only.
+MASKS = ("10101111", "11011101", "00111111", "11110101", "11011011", "11011110", "11001111", "11111001")
 SPAN = 8
 # Words kept around seed hits to measure the overlap on.
 MARGIN = 64
@@ -64,12 +67,17 @@ def _filter_bits(h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return u % np.uint64(FILTER_BITS), (u >> np.uint64(32)) % np.uint64(FILTER_BITS)
 
 
-def best_overlap(same: np.ndarray, share: float) -> tuple[int, int]:
-    """Start and end of the stretch whose matches most exceed ``share`` of its words (the longest of equals)."""
+def longest_overlap(same: np.ndarray, share: float) -> tuple[int, int]:
+    """Start and end of the longest stretch of which at least ``share`` is equal (of equally long ones, that with most matches)."""
     gain = np.concatenate(([0.0], np.cumsum(same - share + 1e-9)))
-    low = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - low))
-    return int(np.argmin(gain[: end + 1])), end
+    # A stretch qualifies if the gain at its end is no lower than at its start,
+    # so the farthest start is where the running minimum first gets that low.
+    start = np.searchsorted(-np.minimum.accumulate(gain), -gain)
+    words = np.arange(len(gain)) - start
+    ends = np.flatnonzero(words == words.max())
+    matched = np.concatenate(([0], np.cumsum(same)))
+    end = int(ends[np.argmax(matched[ends] - matched[start[ends]])])
+    return int(start[end]), end
 
 
 def _seeds(benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,7 +119,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sh
     ``start`` (first word of the longest such stretch in the document),
     ``words`` and ``matched``. Items of fewer than 8 words are too short to
     tell from chance and match nothing; null and empty texts match nothing.
-    Rows of one id are taken as one document; other columns are ignored.
+    Rows of one id (or without an id) are taken as one document; other columns
+    are ignored.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -123,9 +132,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sh
         for b in batches:
             yield _regions(b["id"].to_numpy(), list(b["text"]), known.value)
 
+    # Ids may be null or repeated; the key is neither, but for equal rows.
+    keyed = docs.select(F.col(id_col).alias("doc"), F.xxhash64(id_col, text_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
     found = materialize(
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null")
-        .mapInPandas(regions, "id bigint, start bigint, codes binary, places array<int>, seeds array<bigint>"), "seed_regions")
+        keyed.select("id", "text").mapInPandas(regions, "id bigint, start bigint, codes binary, places array<int>, seeds array<bigint>"), "seed_regions")
     hits = (
         found.select("id", "start", F.explode(F.arrays_zip("places", "seeds")).alias("s"))
         .select("id", "start", F.col("s.places").alias("at"), F.col("s.seeds").alias("seed"))
@@ -139,16 +149,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, sh
             a, b = np.frombuffer(c, np.uint32), np.frombuffer(i, np.uint32)
             lo, hi = max(0, s), min(len(a), s + len(b))
             same = a[lo:hi] == b[lo - s : hi - s]
-            x, y = best_overlap(same, share)
-            long_enough = y - x >= min(min_words, len(b)) and same[x:y].mean() >= share
-            rows.append((lo + x, y - x, int(same[x:y].sum())) if long_enough else (0, 0, 0))
+            x, y = longest_overlap(same, share)
+            rows.append((lo + x, y - x, int(same[x:y].sum())) if y - x >= min(min_words, len(b)) else (0, 0, 0))
         return pd.DataFrame(rows, columns=["start", "words", "matched"])
 
     return (
         hits.join(found.select("id", "start", "codes").distinct(), ["id", "start"]).join(items, "item_id")
         .select("id", "item_id", "start", measure("codes", "item_codes", "shift").alias("m")).filter("m.words > 0")
-        .groupBy("id", "item_id").agg(F.max(F.struct("m.words", "m.matched", (-F.col("start") - F.col("m.start")).alias("back"))).alias("m"))
-        .select(F.col("id").alias(id_col), "item_id", (-F.col("m.back")).alias("start"), "m.words", "m.matched")
+        .join(keyed.select("id", "doc").distinct(), "id")
+        .groupBy("doc", "item_id").agg(F.max(F.struct("m.words", "m.matched", (-F.col("start") - F.col("m.start")).alias("back"))).alias("m"))
+        .select(F.col("doc").alias(id_col), "item_id", (-F.col("m.back")).alias("start"), "m.words", "m.matched")
     )
 
 
@@ -183,5 +193,7 @@ def _regions(ids: np.ndarray, texts: list[str], known: np.ndarray) -> pd.DataFra
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13, share: float = 0.8, id_col: str = "doc_id") -> DataFrame:
-    """The documents that overlap no benchmark item, with all their columns."""
-    return docs.join(find_overlaps(docs, benchmark, min_words, share, id_col).select(id_col).distinct(), id_col, "left_anti")
+    """The documents that overlap no benchmark item, with all their columns; each row is judged by its own text."""
+    keyed = docs.withColumn("overlap_key", F.xxhash64(id_col, "text"))
+    found = find_overlaps(keyed, benchmark, min_words, share, "overlap_key").select("overlap_key").distinct()
+    return keyed.join(found, "overlap_key", "left_anti").drop("overlap_key")

@@ -100,6 +100,52 @@ def test_benchmark_overlaps_tolerate_exchanged_words(spark):
     assert contamination.find_overlaps(frame(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_longest_overlap_equals_all_stretches():
+    rng = np.random.default_rng(4)
+    for n in (1, 5, 13, 40):
+        for equal in (0.3, 0.8, 0.95):
+            same = rng.random(n) < equal
+            stretches = [(y - x, int(same[x:y].sum()), -x) for x in range(n) for y in range(x + 1, n + 1) if 5 * same[x:y].sum() >= 4 * (y - x)]
+            words, matched, back = max(stretches, default=(0, 0, 0))
+            x, y = contamination.longest_overlap(same, 0.8)
+            assert (y - x, int(same[x:y].sum())) == (words, matched) and (not words or x == -back)
+
+
+def test_seeds_see_every_pattern_of_exchanged_words():
+    seeds = [sum(1 << i for i, bit in enumerate(mask) if bit == "1") for mask in contamination.MASKS]
+    # A longer stretch always holds one of 13 to 25 words with as large a share.
+    for n in range(8, 26):
+        windows = [seed << at for seed in seeds for at in range(n - contamination.SPAN + 1)]
+        for places in itertools.combinations([1 << i for i in range(n)], n // 5):
+            exchanged = sum(places)
+            assert any(not window & exchanged for window in windows)
+
+
+def test_short_benchmark_items_are_found_with_words_exchanged_near_the_ends(spark):
+    rng = random.Random(6)
+    words = [f"word{i}" for i in range(5000)]
+    items, docs = [], []
+    for n in (8, 13, 14, 15, 17, 20):
+        for places in [(0,), (2,), (n - 3,), (n - 1,), (1, 2), (2, n - 3), (1, 7, 9), (3, 7, 11, 12)]:
+            if len(places) <= n // 5:
+                item = rng.sample(words, n)
+                copy = [f"new{i}" if i in places else w for i, w in enumerate(item)]
+                docs.append((len(items), " ".join(rng.sample(words, 50) + copy + rng.sample(words, 50))))
+                items.append((len(items), " ".join(item)))
+    got = contamination.find_overlaps(frame(spark, docs), frame(spark, items, "item_id bigint, text string")).collect()
+    whole = {(i, i, 50, len(item.split())) for i, item in items}
+    assert {(r.doc_id, r.item_id, r.start, r.words) for r in got} == whole
+
+
+def test_benchmark_overlaps_of_null_and_repeated_ids(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    docs = frame(spark, [(None, f"see {item}"), (None, "clean text"), (2**60 + 1, item), (2**60 + 1, "clean too"), (3, None)])
+    benchmark = frame(spark, [(1, item)], "item_id bigint, text string")
+    assert {(r.doc_id, r.words) for r in contamination.find_overlaps(docs, benchmark).collect()} == {(None, 20), (2**60 + 1, 20)}
+    kept = contamination.remove_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"clean text", "clean too", None}
+
+
 def test_license_phrases_and_notices_equal_plain_search(spark):
     notice = "This Source Code Form is subject to the terms of the Mozilla Public License"
     texts = [*ODD, "MIT mit, License! cc--BY", "the mit licenses", f"One.\n{notice.upper()}, v. 2.0\nTwo.", "cc by" * 3,
