@@ -58,9 +58,10 @@ def document_language(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Place of every document's pieces in training sequences of 4096 tokens, with a checksum of each piece's ids."""
     pieces = packing.tokenize_pieces(docs, tokenizer("word_bpe_49k.json"), length=4096)
-    known = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    places = packing.pack_pieces(known, length=4096).drop("length")
-    return known.join(places, ["doc_id", "piece"])
+    # The row number, stored with the pieces, tells equal pieces apart and so spreads them.
+    known = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids").withColumn("row", F.monotonically_increasing_id()), "pieces")
+    places = packing.pack_pieces(known, length=4096)
+    return places.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -250,17 +250,18 @@ def _from_assignment(owner: list[int], sizes: list[int], capacity: int) -> Packi
 def pack_pieces(pieces: DataFrame, length: int = 4096, id_col: str = "doc_id") -> DataFrame:
     """Place pieces (id column, piece, length) in as few sequences of at most ``length`` as the search finds.
 
-    Returns the three columns with ``sequence_id`` and ``offset`` (place in
-    the sequence, without gaps from 0). Every row is placed, repeated ones
-    too; a piece must not be longer than ``length``. An empty table gives an
-    empty result.
+    Returns every column but ``ids``, with ``sequence_id`` and ``offset``
+    (place in the sequence, without gaps from 0). Every row is placed once,
+    also repeated ones and those without an id; a piece must not be longer
+    than ``length``. An empty table gives an empty result.
     """
     prepare(pieces.sparkSession)
-    rows = pieces.select(F.col(id_col).alias("id"), "piece", F.col("length").cast("int").alias("length"))
+    others = [c for c in pieces.columns if c not in (id_col, "piece", "length", "ids")]
+    rows = pieces.select(F.col("length").cast("int").alias("length"), F.col(id_col).alias("id"), "piece", F.struct(F.lit(0).alias("_"), *others).alias("others"))
     shards = max(1, -(-rows.count() // SHARD_PIECES))
     dealt = materialize(
-        rows.withColumn("shard", F.pmod(F.xxhash64("id", "piece", "length"), F.lit(shards)))
-        .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("length", "id", "piece"))).alias("items")), "shards")
+        rows.withColumn("shard", F.pmod(F.xxhash64("id", "piece", "length", "others"), F.lit(shards)))
+        .groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("length", "id", "piece", "others"))).alias("items")), "shards")
 
     @F.pandas_udf("array<int>")
     def island(sizes: pd.Series, elites: pd.Series, shard: pd.Series, number: pd.Series) -> pd.Series:
@@ -283,7 +284,7 @@ def pack_pieces(pieces: DataFrame, length: int = 4096, id_col: str = "doc_id") -
     # At most ``length`` pieces share a sequence.
     within = "sum(length) over (partition by shard, bin order by at rows between unbounded preceding and current row) - length"
     return placed.select(
-        F.col("id").alias(id_col), "piece", F.col("length").cast("bigint").alias("length"),
+        F.col("id").alias(id_col), "piece", F.col("length").cast("bigint").alias("length"), *[F.col("others")[c].alias(c) for c in others],
         (F.col("shard") * 2 * SHARD_PIECES + F.col("bin")).alias("sequence_id"), F.expr(within).alias("offset"))
 
 

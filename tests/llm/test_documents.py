@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from glowgrid.llm import contamination, licenses, packing, simhash
+from glowgrid.llm import contamination, jobs, licenses, packing, simhash
 from glowgrid.llm.components import connected_components
 
 # Made-up texts: null, empty, blank, very long, in other scripts, and with repeats.
@@ -195,6 +195,13 @@ def test_packing_places_every_piece_without_gaps(spark, vocabulary, monkeypatch)
     assert packing.pack_pieces(pieces.limit(0), length=64).count() == 0
 
 
+def test_packed_documents_hold_each_piece_once_with_null_and_repeated_ids(spark, vocabulary):
+    docs = [(None, "one text"), (None, "another longer text"), (5, "same"), (5, "same"), (5, "not the same"), (6, "word " * 5000)]
+    rows = jobs.pack_documents(frame(spark, docs)).toPandas()
+    assert rows["doc_id"].isna().sum() == 2 and (rows["doc_id"] == 5).sum() == 3 and (rows["doc_id"] == 6).sum() == 2
+    assert not rows.duplicated(["sequence_id", "offset"]).any() and rows["ids_crc32"].nunique() == 6
+
+
 def test_crossing_keeps_all_items():
     rng = np.random.default_rng(2)
     sizes = rng.integers(1, 100, 300).tolist()
