@@ -1,12 +1,15 @@
-"""License notices in text: phrases, and lines that contain most of a known notice.
+"""License notices in text: phrases, and blocks that contain most of a known notice.
 
-Lines are compared with notice templates by an exact set-similarity join.
+A block is a line, or a window of words that may span line breaks, as notices
+are often wrapped. Blocks are compared with notice templates by an exact
+set-similarity join.
 Template words are ranked by how many lines hold them, rarest first. A line
 that holds the needed share of a template must hold one of its few rarest
 words (prefix filter), must have enough template words at all (length
 filter), and must have enough words left behind the shared one on both sides
-(positional filter). Only pairs that pass are counted in full. All of it is
-DataFrame expressions and joins.
+(positional filter). Only pairs that pass are counted in full. Windows are
+only cut around those rarest words. All of it is DataFrame expressions and
+joins.
 """
 
 from __future__ import annotations
@@ -86,17 +89,19 @@ def phrase_places(docs: DataFrame, id_col: str, text_col: str, phrases: dict[str
     )
 
 
-def notice_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 notices: dict[str, str] | None = None, threshold: float = 0.85) -> DataFrame:
-    """Every line that holds at least ``threshold`` of a notice's distinct words.
+def notice_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  notices: dict[str, str] | None = None, threshold: float = 0.85) -> DataFrame:
+    """Labels of the notices of which a line or a window of words holds at least ``threshold`` of the distinct words.
 
-    Returns (id column, line: number of the line from 0, label, containment).
+    A window is longer than its notice by the share of words that the notice
+    may lack. Returns (id column, label, containment: the largest share held).
     """
     notices = NOTICES if notices is None else notices
     spark = docs.sparkSession
-    sets = [(sorted(set(re.findall(r"[0-9a-z]+", n.lower()))), label) for n, label in notices.items()]
-    vocabulary = sorted({w for words, _ in sets for w in words})
-    fewest = min(math.ceil(threshold * len(words)) for words, _ in sets)
+    templates = [(re.findall(r"[0-9a-z]+", n.lower()), label) for n, label in notices.items()]
+    sets = [(sorted(set(words)), math.ceil(len(words) / threshold), label) for words, label in templates]
+    vocabulary = sorted({w for words, _, _ in sets for w in words})
+    fewest = min(math.ceil(threshold * len(words)) for words, _, _ in sets)
     known = F.array(*[F.lit(w) for w in vocabulary])
     lines = materialize(
         docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(_lowered(F.col(text_col)), "\n")).alias("line", "body"))
@@ -108,50 +113,75 @@ def notice_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rank = {w: i for i, w in enumerate(ranked, 1)}
 
     index = []
-    for words, label in sets:
+    for words, window, label in sets:
         ranks, need = sorted(rank[w] for w in words), math.ceil(threshold * len(words))
-        index += [(ranks[i], i, need, ranks, label) for i in range(len(ranks) - need + 1)]
-    index = spark.createDataFrame(index, "first int, place int, need int, template array<int>, label string")
+        index += [(ranks[i], ranked[ranks[i] - 1], i, need, ranks, words, window, label) for i in range(len(ranks) - need + 1)]
+    rare = sorted({row[1] for row in index})
+    index = spark.createDataFrame(
+        index, "first int, word string, place int, need int, template array<int>, words array<string>, window int, label string")
 
     order = F.array(*[F.lit(w) for w in ranked])
     ranks = F.array_sort(F.transform("held", lambda w: F.array_position(order, w).cast("int")))
     overlap = F.size(F.array_intersect("ranks", "template"))
-    return (
-        lines.filter(F.size("held") >= fewest).select("id", "line", ranks.alias("ranks"))
-        .select("id", "line", "ranks", F.posexplode("ranks").alias("spot", "first"))
+    by_line = (
+        lines.filter(F.size("held") >= fewest).select("id", ranks.alias("ranks"))
+        .select("id", "ranks", F.posexplode("ranks").alias("spot", "first"))
         .join(F.broadcast(index), "first")  # a few rows per template
         .filter((F.size("ranks") >= F.col("need"))
                 & (F.least(F.size("ranks") - F.col("spot"), F.size("template") - F.col("place")) >= F.col("need") - F.least("spot", "place")))
         .withColumn("overlap", overlap).filter("overlap >= need")
-        .groupBy("id", "line", "label").agg(F.max(F.col("overlap") / F.size("template")).alias("containment"))
-        .withColumnRenamed("id", id_col)
+        .select("id", "label", (F.col("overlap") / F.size("template")).alias("containment"))
+    )
+
+    # A window that holds enough of a template lies within reach of one of its rarest words.
+    reach = max(window for _, window, _ in sets) - 1
+    around = lambda i: F.slice("text_words", F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + reach + 1)
+    spots = F.array_compact(F.transform("text_words", lambda w, i: F.when(w.isin(rare), i)))
+    held = lambda i: F.size(F.array_intersect(F.slice("near", i, F.col("window")), "words"))
+    low = _lowered(F.col(text_col))
+    by_window = (
+        docs.select(F.col(id_col).alias("id"), low.alias("low"))
+        .filter(F.contains("low", F.lit("\n")) & F.col("low").rlike("|".join(rare)))  # without a line break, the line is enough
+        .select("id", _words(F.col("low")).alias("text_words"))
+        .select("id", "text_words", spots.alias("spots"))
+        .select("id", F.explode(F.transform("spots", lambda i: F.struct(F.get("text_words", i).alias("word"), around(i).alias("near")))).alias("s"))
+        .select("id", "s.word", "s.near")
+        .join(F.broadcast(index.select("word", "need", "words", "window", "label")), "word")
+        .filter(F.size(F.array_intersect("near", "words")) >= F.col("need"))
+        .withColumn("overlap", F.array_max(F.transform(F.sequence(F.lit(1), F.greatest(F.size("near") - F.col("window") + 1, F.lit(1))), held)))
+        .filter("overlap >= need")
+        .select("id", "label", (F.col("overlap") / F.size("words")).alias("containment"))
     )
+    return by_line.unionByName(by_window).groupBy("id", "label").agg(F.max("containment").alias("containment")).withColumnRenamed("id", id_col)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", phrases: dict[str, str] | None = None,
                   notices: dict[str, str] | None = None, threshold: float = 0.85) -> DataFrame:
-    """License labels of every text, from phrases and from lines that match a notice.
+    """License labels of every text, from phrases and from lines or windows of words that match a notice.
 
     Returns one row per input row: the id column, ``n_words``, ``n_base``
     (places where a phrase stands), ``first_word`` and ``last_word`` (least
     and greatest of these, null without any), ``base_labels`` (of phrases),
     ``labels`` (of phrases and notices; both distinct, sorted, joined by
     commas, empty without any) and ``score``: 1 if a phrase stands in the text, else
-    the largest share of a notice that a line holds, else 0. A null text
-    counts as empty. Rows that share an id share their notice labels.
+    the largest share of a notice that a line or window holds, else 0. A null
+    text counts as empty. Ids may be null or repeated.
     """
     prepare(docs.sparkSession)
     phrases = PHRASES if phrases is None else phrases
-    base = phrase_places(docs, id_col, text_col, phrases)
+    # The key is never null, and only equal rows share one.
+    key = F.xxhash64(id_col, text_col).alias("key")
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), key).alias("row"), key, F.col(text_col).alias("text"))
+    base = phrase_places(keyed, "row", "text", phrases)
     every = F.flatten(F.array(*[F.col(f"at_{i}") for i in range(len(phrases))]))
     found = F.array_compact(F.array(*[F.when(F.size(f"at_{i}") > 0, F.lit(label)) for i, label in enumerate(phrases.values())]))
     by_notice = (
-        notice_lines(docs, id_col, text_col, notices, threshold)
-        .groupBy(F.col(id_col).alias("id")).agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
+        notice_blocks(keyed, "key", "text", notices, threshold)
+        .groupBy("key").agg(F.collect_set("label").alias("more"), F.max("containment").alias("best"))
     )
     return (
-        base.select("id", "n_words", every.alias("at"), found.alias("own"))
-        .join(by_notice, "id", "left")
+        base.select("id.id", "id.key", "n_words", every.alias("at"), found.alias("own"))
+        .join(by_notice, "key", "left")
         .select(
             F.col("id").alias(id_col), "n_words", F.size("at").cast("long").alias("n_base"),
             F.array_min("at").cast("long").alias("first_word"), F.array_max("at").cast("long").alias("last_word"),

@@ -165,6 +165,21 @@ def test_license_phrases_and_notices_equal_plain_search(spark):
     assert got[len(ODD) + 2].labels == "mpl"
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    narrow = "# " + "\n# ".join(bsd.split())
+    scattered = bsd.replace(" ", " something else entirely ")
+    texts = [bsd, f"One.\n\n{mit}\nTwo.", narrow, scattered, f"{mit}\n{'word ' * 100}\n{bsd}", bsd.split("\n")[0]]
+    docs = [*enumerate(texts), (None, bsd), (None, "no notice\nhere"), (9, mit), (9, "nothing")]
+    got = {(r.doc_id, r.n_words): r.labels for r in licenses.scan_licenses(frame(spark, docs)).collect()}
+    words = lambda text: len(re.findall(r"\w+", text))
+    labels = ["bsd", "mit", "bsd", "", "bsd,mit", "", "bsd", "", "mit", ""]
+    assert got == {(i, words(text)): label for (i, text), label in zip(docs, labels)}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
