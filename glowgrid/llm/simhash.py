@@ -153,7 +153,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id") -> DataFrame:
-    """The documents that have the smallest id of their near-duplicate group, with all their columns."""
-    groups = near_duplicates(docs, shingle_words, radius, id_col)
-    kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """One document of every near-duplicate group, with all its columns: the one with the smallest id.
+
+    Documents without an id come last; of several rows with the smallest id
+    one is kept.
+    """
+    # Stored once, so that the row numbers stay the same in both reads.
+    stored = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered_documents")
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("row_number").alias("row"))
+    groups = near_duplicates(stored.withColumn("row_order", order), shingle_words, radius, "row_order")
+    kept = groups.filter(F.col("row_order.row") == F.col("component_id.row")).select(F.col("row_order.row").alias("row_number"))
+    return stored.join(kept, "row_number", "left_semi").select(*docs.columns)

@@ -70,6 +70,14 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_one_document_per_group_with_null_and_repeated_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    docs = frame(spark, [(None, a), (None, b), (7, b), (7, b), (8, b), (None, c), (None, c), (7, d)])
+    kept = simhash.keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", None), ("b", 7), ("c", None), ("d", 7)]
+
+
 def test_near_duplicates_of_nothing(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
