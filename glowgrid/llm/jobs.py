@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glowgrid.llm import contamination, embeddings, language, licenses, packing, quality, simhash, toxicity, warc
+from glowgrid.llm import (alignment, bytepairs, contamination, embeddings, language, licenses, packing, phrases, quality, simhash, toxicity,
+                          warc)
 from glowgrid.session import materialize, scratch_path
 
 
@@ -79,3 +80,21 @@ def page_archive(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """License labels of every document."""
     return licenses.scan_licenses(table(spark, base_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.align_tokenizers(table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The firmest phrases of each language."""
+    return phrases.collocations(table(spark, base_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and checksum of every document's byte-pair tokens, and checksum of the text decoded from them."""
+    path = tokenizer("byte_bpe_50k.json")
+    decoded = bytepairs.decode_documents(bytepairs.encode_documents(table(spark, base_dir, "documents"), path), path)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
