@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from glowgrid.llm.bytepairs import byte_letters
-from glowgrid.llm.session import prepare
+from glowgrid.llm.session import PART_ROWS, prepare, small_parts
 from glowgrid.session import materialize
 
 # Texts are cut into units between Latin letters and punctuation, and before a
@@ -43,9 +43,6 @@ _CROSSING = re.compile(r"\S[ \n]|[A-Za-zÀ-ÖØ-öø-ÿ][\s,.;:!?]")
 # Documents and units that one block of bitmaps holds; a block ends with the text that reaches either number.
 SLOT_BITS = 14
 BLOCK_UNITS = 1 << 19
-# Texts whose new units are learned together.
-PART_ROWS = 1 << 10
-PART_BYTES = 1 << 21
 # Characters of units remembered per Python worker; the memory is emptied when full.
 HELD_CHARS = 8_000_000
 DOCUMENT_COLUMNS = "slot int, id {id}, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string"
@@ -173,15 +170,6 @@ def bitmaps(pair: np.ndarray, slot: np.ndarray, times: np.ndarray, n_slots: int)
                                                  names=["pair", "plane", "documents", "dense"])
 
 
-def small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch so that no part has over ``PART_ROWS`` rows or much more than ``PART_BYTES`` of text."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64))
-    group = np.maximum.accumulate(ends // PART_BYTES + np.arange(len(ends)) // PART_ROWS)
-    starts = np.flatnonzero(np.diff(group, prepend=-1))
-    for x, y in zip(starts, [*starts[1:], len(ends)]):
-        yield batch.slice(x, y - x)
-
-
 def align_blocks(docs: DataFrame, bytes_json: str, pieces_model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align all texts and store the result block by block.
 

@@ -14,6 +14,7 @@ import codecs
 import json
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -21,22 +22,24 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from glowgrid.llm.session import prepare
+from glowgrid.llm.session import prepare, small_parts
 
 # A word of Latin letters, which tokenizers of this kind keep whole when they split a text.
-_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# Such a word before white space or punctuation, or else white space followed by
-# other characters. A text may be cut before a blank, tab or line break that
-# follows a character other than white space: no token reaches across. Rarer
-# white space is never cut at.
-_UNIT = re.compile(_WORD.pattern + r"(?=[\s,.;:!?])|\s*\S+(?:[^\S \t\n]\s*\S*)*|\s+")
-_CUT = re.compile(r"(?<=\S)[ \t\n]")
-# Characters of a text that are split at once, and units that are looked up together.
-SPAN = 1 << 18
+_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+# Texts are cut into units before a blank, tab or line break that follows a
+# character other than white space, and between a Latin letter and punctuation:
+# no token reaches across. Rarer white space is never cut at.
+_UNIT = re.compile(r"\s*\S+(?:[^\S \t\n]\s*\S*)*|\s+")
+_RARE_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_OTHER, _LETTER, _MARK, _CUT_SPACE, _SPACE = range(5)
+_KIND = np.full(256, _OTHER, np.uint8)
+for _kind, _signs in ((_LETTER, string.ascii_letters), (_MARK, ",.;:!?"), (_CUT_SPACE, " \t\n"), (_SPACE, "\r\v\f")):
+    _KIND[list(_signs.encode())] = _kind
 # Characters of units remembered per Python worker; the memory is emptied when full.
 HELD_CHARS = 8_000_000
 # Bytes of a long word that join the lookahead in one step.
@@ -97,10 +100,12 @@ class BytePairs:
         added = {t["content"]: t["id"] for t in spec.get("added_tokens") or []}
         self.bytes_of |= {i: content.encode() for content, i in added.items()}
         self.added = {content: np.array([i], "<u4").tobytes() for content, i in added.items()} if parse_special else {}
-        self._special = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        special = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self._special = re.compile(f"({special})") if special else None
+        self._uncommon = "|".join(filter(None, (_RARE_SPACE, special)))
         self._split = Tokenizer.from_buffer(data).pre_tokenizer.pre_tokenize_str
         self._letter_bytes = {ord(c): b for c, b in byte_of.items()}
-        self._units: dict[str, bytes] = {}
+        self._units: dict[bytes, bytes] = {}
         self._held = 0
 
     def merge(self, ids: list[int]) -> list[int]:
@@ -165,9 +170,16 @@ class BytePairs:
             waiting = waiting[at:]
         yield self.merge(self.first[np.frombuffer(waiting, np.uint8)].tolist())
 
-    def _learn(self, units: set[str]) -> None:
-        """Remember the ids of new units. The tokenizer file's own rule splits them into words, written in its letters for bytes."""
-        split = {u: [u.encode()] if _WORD.fullmatch(u) else [w.translate(self._letter_bytes).encode("latin-1") for w, _ in self._split(u)] for u in units}
+    def _look_up(self, units: list[bytes]) -> list[bytes]:
+        """Ids of units, which are remembered. The tokenizer file's own rule splits new ones into words."""
+        if self._held > HELD_CHARS:
+            self._units.clear()
+            self._held = 0
+        found = list(map(self._units.get, units))
+        if None not in found:
+            return found
+        new = {u for u, ids in zip(units, found) if ids is None}
+        split = {u: [u] if _WORD.fullmatch(u) else [w.translate(self._letter_bytes).encode("latin-1") for w, _ in self._split(u.decode())] for u in new}
         words = {w for ws in split.values() for w in ws}
         short = [w for w in words if len(w) <= WINDOW]
         ids = dict(zip(short, self.merge_words(short))) if short else {}
@@ -175,43 +187,40 @@ class BytePairs:
             parts = (w[at : at + WINDOW] for at in range(0, len(w), WINDOW))
             ids[w] = b"".join(np.array(x, "<u4").tobytes() for x in self.stream(parts))
         self._units.update((u, ids[ws[0]] if len(ws) == 1 else b"".join(map(ids.__getitem__, ws))) for u, ws in split.items())
-        self._held += sum(map(len, units))
+        self._held += sum(map(len, new))
+        return list(map(self._units.__getitem__, units))
 
-    def _spans(self, text: str) -> Iterator[bytes | list[str]]:
-        """A text in order: lists of units, and the ids of special tokens between them."""
-        for i, part in enumerate(self._special.split(text) if self._special else [text]):
-            if i % 2:
-                yield self.added[part]
-                continue
-            at = 0
-            while at < len(part):
-                cut = _CUT.search(part, at + SPAN) if len(part) > at + SPAN else None
-                end = cut.start() if cut else len(part)
-                yield _UNIT.findall(part, at, end)
-                at = end
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit numbers. Texts are taken together until they hold ``SPAN`` units."""
-        waiting: list[list[bytes | list[str]]] = []
-        size = 0
-        for text in texts:
-            waiting.append([])
-            for span in self._spans(text):
-                waiting[-1].append(span)
-                size += len(span)
-                if size >= SPAN:
-                    yield from self._finish(waiting[:-1])
-                    waiting, size = [[b"".join(self._finish(waiting[-1:]))]], 0
-        yield from self._finish(waiting)
-
-    def _finish(self, texts: list[list[bytes | list[str]]]) -> list[bytes]:
-        if self._held > HELD_CHARS:
-            self._units.clear()
-            self._held = 0
-        if new := {u for spans in texts for s in spans if isinstance(s, list) for u in s}.difference(self._units):
-            self._learn(new)
-        ids = self._units.__getitem__
-        return [b"".join([s if isinstance(s, bytes) else b"".join(map(ids, s)) for s in spans]) for spans in texts]
+    def _encode_uncommon(self, text: str) -> bytes:
+        """Ids of a text that holds rare white space or special tokens."""
+        parts = self._special.split(text) if self._special else [text]
+        return b"".join([self.added[p] if i % 2 else b"".join(self._look_up([u.encode() for u in _UNIT.findall(p)])) for i, p in enumerate(parts)])
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text (null: none) as little-endian 32-bit numbers.
+
+        The texts are cut into units as one column of bytes, and only distinct units are looked up.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        uncommon = pc.match_substring_regex(texts, self._uncommon).to_numpy(zero_copy_only=False)
+        common = pc.if_else(pa.array(uncommon), "", texts).cast(pa.large_binary())
+        _, ends, data = common.buffers()
+        ends = np.frombuffer(ends, np.int64, len(common) + 1, 8 * common.offset)
+        kind = _KIND[np.frombuffer(data, np.uint8, ends[-1] - ends[0], ends[0])] if ends[-1] > ends[0] else np.zeros(0, np.uint8)
+        cut = np.zeros(len(kind), bool)
+        cut[1:] = (kind[1:] == _CUT_SPACE) & (kind[:-1] < _CUT_SPACE) | (kind[1:] == _MARK) & (kind[:-1] == _LETTER)
+        filled = np.flatnonzero(np.diff(ends))
+        cut[ends[filled] - ends[0]] = True
+        starts = np.append(np.flatnonzero(cut), len(kind)) + ends[0]
+        units = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), data]).dictionary_encode()
+        ids = pa.array(self._look_up(units.dictionary.to_pylist()), pa.large_binary()).take(units.indices)
+        # The ids of all texts stand one after the other in one buffer.
+        _, id_ends, raw = ids.buffers()
+        id_ends = np.frombuffer(id_ends, np.int64, len(ids) + 1)[np.searchsorted(starts, ends)] if len(ids) else np.zeros(len(ends), np.int64)
+        out = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(id_ends), raw or pa.py_buffer(b"")])
+        if uncommon.any():
+            others = pa.array([self._encode_uncommon(t) for t in texts.filter(pa.array(uncommon)).to_pylist()], pa.large_binary())
+            out = pc.replace_with_mask(out, pa.array(uncommon), others)
+        return out
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
         """Text of token ids, step by step; a character is emitted once its last byte is there.
@@ -223,6 +232,10 @@ class BytePairs:
             yield machine.decode(b"".join([self.bytes_of.get(i, b"") for i in ids[at : at + DECODED_IDS].tolist()]))
         yield machine.decode(b"", final=True)
 
+    def text(self, ids: pa.Scalar) -> str:
+        """Text of one document's ids, or an empty one for null."""
+        return "".join(self.decode(np.frombuffer(ids.as_py() or b"", "<u4")))
+
 
 @lru_cache(maxsize=2)
 def worker_codec(data: bytes, parse_special: bool = True) -> BytePairs:
@@ -231,11 +244,13 @@ def worker_codec(data: bytes, parse_special: bool = True) -> BytePairs:
     return BytePairs(data, parse_special)
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
     """Token ids of every whole text: (id column, ids: binary, little-endian 32-bit numbers).
 
-    A null or empty text has no ids. Each row gives one row, also repeated
-    ones and those without an id; other columns are ignored.
+    With ``decode``, the column ``decoded`` holds the text that the ids stand
+    for. A null or empty text has no ids. Each row gives one row, also
+    repeated ones and those without an id; other columns are ignored, and an
+    empty table gives an empty result.
     """
     spark = docs.sparkSession
     prepare(spark)
@@ -243,12 +258,14 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(data.value)
-        for b in batches:
-            ids = pa.array(codec.encode(t.as_py() or "" for t in b["text"]), pa.binary(), size=len(b))
-            yield pa.RecordBatch.from_arrays([b["id"], ids], names=["id", "ids"])
+        for b in (part for batch in batches for part in small_parts(batch)):
+            ids = codec.encode(b["text"]).cast(pa.binary())
+            decoded = [pa.array(map(codec.text, ids), pa.string(), size=len(ids))] if decode else []
+            yield pa.RecordBatch.from_arrays([b["id"], ids, *decoded], names=["id", "ids", "decoded"][: 2 + decode])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids binary").withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, ids binary" + ", decoded string" * decode
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFrame:
@@ -260,8 +277,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "id
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(data.value)
         for b in batches:
-            text = ["".join(codec.decode(np.frombuffer(x.as_py() or b"", "<u4"))) for x in b["ids"]]
-            yield pa.RecordBatch.from_arrays([b["row"], b["ids"], pa.array(text, pa.string())], names=["row", "ids", "decoded"])
+            text = pa.array(map(codec.text, b["ids"]), pa.string(), size=len(b))
+            yield pa.RecordBatch.from_arrays([b["row"], b["ids"], text], names=["row", "ids", "decoded"])
 
     others = [c for c in encoded.columns if c not in (ids_col, "decoded")]
     rows = encoded.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(ids_col).alias("ids"))

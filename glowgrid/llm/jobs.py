@@ -94,7 +94,6 @@ def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number and checksum of every document's byte-pair tokens, and checksum of the text decoded from them."""
-    path = tokenizer("byte_bpe_50k.json")
-    decoded = bytepairs.decode_documents(bytepairs.encode_documents(table(spark, base_dir, "documents"), path), path)
+    decoded = bytepairs.encode_documents(table(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), decode=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
