@@ -10,6 +10,7 @@ memory, and each group builds its subtrees by itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from glowgrid.llm.session import prepare
 from glowgrid.session import materialize
 
 LONGEST = 4
-WORDS = [f"w{i + 1}" for i in range(LONGEST)]
+# Suffixes and word pairs counted together before a task hands them on.
+COUNTED = 1 << 20
 # Leaves whose subtrees are built together, which bounds a task's memory.
 GROUP_LEAVES = 1 << 18
 # Size, as a power of two, of the table of word pairs that may be frequent. It
@@ -33,11 +35,13 @@ IN_WORD, BLANK, END = 0, 1, 2
 _KIND = np.full(256, IN_WORD, np.uint8)
 _KIND[list(b" \t")] = BLANK
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = END
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Within a suffix, words are set apart by byte 0, which comes before all others, so
+# that suffixes that begin alike stand together in order. In words, a tab stands for byte 0.
+_LOWER = np.frombuffer(b"\t" + bytes(range(1, 256)).lower(), np.uint8)
 
 
 def split_words(texts: list[bytes | None]) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """Lower-cased words (A-Z only) of all texts in order, each with the number of its piece and of its text.
+    """Lower-cased words (A-Z only, byte 0 as a tab) of all texts in order, each with the number of its piece and of its text.
 
     Pieces end at the punctuation ``.,;:!?`` and line breaks, and never reach over two texts.
     """
@@ -71,15 +75,19 @@ def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            words, piece, text = split_words(b["text"].cast(pa.binary()).to_pylist())
-            if len(words) > 1:
-                places, n = np.unique(pair_places(words, piece, _language_hashes(b)[text]), return_counts=True)
+        waiting = []
+        for b in chain(batches, [None]):
+            if b is not None:
+                words, piece, text = split_words(b["text"].cast(pa.binary()).to_pylist())
+                waiting.append(pair_places(words, piece, _language_hashes(b)[text]).astype(np.int32))
+            if waiting and (b is None or sum(map(len, waiting)) > 4 * COUNTED):
+                places, n = np.unique(np.concatenate(waiting), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(n)], names=["place", "n"])
+                waiting = []
 
     # Places count from 1 in bitmap functions.
-    frequent = texts.mapInArrow(count, "place bigint, n bigint").filter("place >= 0").groupBy("place").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    place = F.col("place") + 1
+    frequent = texts.mapInArrow(count, "place int, n bigint").filter("place >= 0").groupBy("place").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    place = F.col("place").cast("bigint") + 1
     rows = frequent.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
     table = np.zeros((1 << PAIR_BITS) // 8, np.uint8)
     for r in rows:
@@ -89,34 +97,43 @@ def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def suffix_leaves(texts: DataFrame, min_count: int) -> DataFrame:
-    """Leaves (lang, w1 to w4, n) of the truncated suffix tree: one suffix begins at each word.
+    """Leaves (suffix, n) of the truncated suffix tree: one suffix begins at each word.
 
     A suffix ends before the first pair of words that is too rare for any
-    frequent phrase to hold it; words that are missing are null. Equal leaves
-    may come more than once.
+    frequent phrase to hold it. It is written as the language and up to four
+    words with byte 0 between them. Equal leaves may come more than once.
     """
     table = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
 
+    def count(b: pa.RecordBatch) -> pa.Table:
+        words, piece, text = split_words(b["text"].cast(pa.binary()).to_pylist())
+        place = pair_places(words, piece, _language_hashes(b)[text])
+        joined = np.append((place >= 0) & (table.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1), False)[: len(words)]
+        languages = b["lang"].dictionary_encode()
+        # Each part has its number, and missing words -1.
+        code = words.indices.to_numpy()
+        columns, goes_on = [languages.indices.to_numpy()[text], code], np.ones(len(code), bool)
+        for i in range(1, LONGEST):
+            goes_on = goes_on & np.append(joined[i - 1 :], np.zeros(i - 1, bool))[: len(code)]
+            columns.append(np.where(goes_on, np.append(code[i:], np.zeros(i, code.dtype))[: len(code)], -1))
+        names = list(map(str, range(len(columns))))
+        counted = pa.table(columns, names=names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        numbers = [counted[c].combine_chunks() for c in names]
+        parts = [pa.array([x.encode().replace(b"\1", b"\1\2").replace(b"\0", b"\1\1") for x in languages.dictionary.to_pylist()], pa.large_binary()).take(numbers[0]),
+                 *(words.dictionary.take(pc.if_else(pc.less(c, 0), None, c)) for c in numbers[1:])]
+        return pa.table([pc.binary_join_element_wise(*parts, pa.scalar(b"\0", pa.large_binary()), null_handling="skip"), counted["count_all"]], names=["suffix", "n"])
+
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value
-        for b in batches:
-            words, piece, text = split_words(b["text"].cast(pa.binary()).to_pylist())
-            if not len(words):
-                continue
-            place = pair_places(words, piece, _language_hashes(b)[text])
-            joined = np.append((place >= 0) & (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1), False)
-            code = words.indices.to_numpy()
-            columns, goes_on = [code], np.ones(len(code), bool)
-            for i in range(1, LONGEST):
-                goes_on = goes_on & np.append(joined[i - 1 :], np.zeros(i - 1, bool))
-                columns.append(np.where(goes_on, np.append(code[i:], np.zeros(i, code.dtype)), -1))
-            languages = b["lang"].dictionary_encode()
-            columns.append(languages.indices.to_numpy()[text])
-            counted = pa.table(columns, names=[*WORDS, "lang"]).group_by([*WORDS, "lang"], use_threads=False).aggregate([([], "count_all")]).combine_chunks()
-            named = [words.dictionary.take(pc.if_else(pc.less(c, 0), None, c)).cast(pa.large_string()).cast(pa.string()) for c in (counted[w].combine_chunks() for w in WORDS)]
-            yield pa.RecordBatch.from_arrays([languages.dictionary.take(counted["lang"].combine_chunks()), *named, counted["count_all"].combine_chunks()], names=["lang", *WORDS, "n"])
-
-    return texts.mapInArrow(leaves, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n bigint")
+        waiting = []
+        for b in chain(batches, [None]):
+            if b is not None:
+                waiting.append(count(b))
+            if waiting and (b is None or sum(map(len, waiting)) > COUNTED):
+                counted = pa.concat_tables(waiting).group_by("suffix", use_threads=False).aggregate([("n", "sum")])
+                yield from counted.rename_columns(["suffix", "n"]).cast(pa.schema([("suffix", pa.binary()), ("n", pa.int64())])).to_batches()
+                waiting = []
+
+    return texts.mapInArrow(leaves, "suffix binary, n bigint")
 
 
 def subtree_counts(leaves: pa.Table, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -125,22 +142,27 @@ def subtree_counts(leaves: pa.Table, min_count: int) -> Iterator[pa.RecordBatch]
     Rare phrases are left out, but not those on the way to the first or last
     leaf: the next group may hold more of their leaves.
     """
-    changed = np.zeros(leaves.num_rows, bool)
-    changed[0] = True
+    parts = pc.split_pattern(leaves["suffix"].combine_chunks(), pattern=b"\0")
+    first, length = parts.offsets.to_numpy()[:-1], pc.list_value_length(parts).to_numpy()
+    code = parts.values.dictionary_encode().indices.to_numpy()
+    ends = np.cumsum(pc.binary_length(parts.values).to_numpy() + 1)
     totals = leaves["n"].to_numpy()
-    for depth, name in enumerate(["lang", *WORDS]):
-        column = leaves[name].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
-        changed[1:] |= column[1:] != column[:-1]
+    changed = np.zeros(len(leaves), bool)
+    changed[0] = True
+    for depth in range(LONGEST + 1):
+        there = length > depth
+        part = np.where(there, code[np.where(there, first + depth, 0)], -1)
+        changed[1:] |= part[1:] != part[:-1]
         if depth:
             starts = np.flatnonzero(changed)
             n = np.add.reduceat(totals, starts)
             keep = n >= min_count
             keep[[0, -1]] = True
-            keep &= column[starts] >= 0
-            nodes = leaves.take(pa.array(starts[keep])).combine_chunks()
-            missing = pa.nulls(nodes.num_rows, pa.string())
-            yield pa.RecordBatch.from_arrays(
-                [*[nodes[c].combine_chunks() if i <= depth else missing for i, c in enumerate(["lang", *WORDS])], pa.array(n[keep])], names=leaves.column_names)
+            keep &= there[starts]
+            starts = starts[keep]
+            bytes_kept = ends[first[starts] + depth] - np.where(first[starts] > 0, ends[first[starts] - 1], 0) - 1
+            phrases = [x[:k] for x, k in zip(leaves["suffix"].take(pa.array(starts)).to_pylist(), bytes_kept.tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(phrases, pa.binary()), pa.array(n[keep])], names=["suffix", "n"])
 
 
 def phrase_counts(leaves: DataFrame, min_count: int, group_leaves: int = GROUP_LEAVES) -> DataFrame:
@@ -158,10 +180,16 @@ def phrase_counts(leaves: DataFrame, min_count: int, group_leaves: int = GROUP_L
             yield from subtree_counts(pa.Table.from_batches(group), min_count)
 
     groups = max(1, -(-leaves.count() // group_leaves))
-    order = ["lang", *WORDS]
-    nodes = leaves.repartitionByRange(groups, *order).sortWithinPartitions(*order).mapInArrow(subtrees, leaves.schema)
-    counts = nodes.groupBy(*order).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    return counts.select("lang", F.concat_ws(" ", *WORDS).alias("phrase"), F.array_compact(F.array(*WORDS)).alias("words"), "n")
+    nodes = leaves.repartitionByRange(groups, "suffix").sortWithinPartitions("suffix").mapInArrow(subtrees, leaves.schema)
+    counts = nodes.groupBy("suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    parts = F.split(F.col("suffix").cast("string"), "\0")
+    words = F.transform(F.slice(parts, 2, LONGEST), lambda w: F.translate(w, "\t", "\0"))
+    return counts.select(_language(parts[0]).alias("lang"), F.concat_ws(" ", words).alias("phrase"), words.alias("words"), "n")
+
+
+def _language(written):
+    """The language as it was before it became part of a suffix."""
+    return F.replace(F.replace(written, F.lit("\1\1"), F.lit("\0")), F.lit("\1\2"), F.lit("\1"))
 
 
 def _part(start, length):
@@ -207,5 +235,5 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, max_cove
     kept = scored.join(inner, ["lang", "phrase"], "left").filter(F.coalesce(100 * F.col("longer") < max_covered * F.col("a"), F.lit(True)))
     order = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
     best = kept.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
-    total = leaves.groupBy("lang").agg(F.sum("n").alias("n"))
+    total = leaves.groupBy(F.substring_index(F.col("suffix").cast("string"), "\0", 1).alias("lang")).agg(F.sum("n").alias("n")).withColumn("lang", _language("lang"))
     return best.join(total, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")
