@@ -183,7 +183,7 @@ def phrase_counts(leaves: DataFrame, min_count: int, group_leaves: int = GROUP_L
     nodes = leaves.repartitionByRange(groups, "suffix").sortWithinPartitions("suffix").mapInArrow(subtrees, leaves.schema)
     counts = nodes.groupBy("suffix").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
     parts = F.split(F.col("suffix").cast("string"), "\0")
-    words = F.transform(F.slice(parts, 2, LONGEST), lambda w: F.translate(w, "\t", "\0"))
+    words = F.transform(F.slice(parts, 2, LONGEST), lambda w: F.replace(w, F.lit("\t"), F.lit("\0")))
     return counts.select(_language(parts[0]).alias("lang"), F.concat_ws(" ", words).alias("phrase"), words.alias("words"), "n")
 
 
