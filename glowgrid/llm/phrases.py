@@ -196,6 +196,11 @@ def _part(start, length):
     return F.concat_ws(" ", F.slice("words", start, length))
 
 
+def cut_score():
+    """floor(2000000 a / (l + r)), exact also where the product passes 64 bits."""
+    return F.expr("(cast(2000000 as decimal(7)) * cast(a as decimal(19))) div (cast(l as decimal(19)) + r)")
+
+
 def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, max_covered: int = 80,
                  lang_col: str = "lang", text_col: str = "text", group_leaves: int = GROUP_LEAVES) -> DataFrame:
     """The phrases of two to four words whose parts most often occur together, per language.
@@ -223,7 +228,7 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, max_cove
         "lang", "phrase", F.col("n").alias("a"), "k", _part(F.lit(1), F.col("k")).alias("first"), _part(F.col("k") + 1, F.size("words")).alias("rest"))
     scored = (
         cuts.join(part.toDF("lang", "first", "l"), ["lang", "first"]).join(part.toDF("lang", "rest", "r"), ["lang", "rest"])
-        .withColumn("score", F.expr("cast(2000000 as decimal(7)) * cast(a as decimal(19)) div (cast(l as decimal(19)) + r)"))
+        .withColumn("score", cut_score())
         .groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("best"))
     )
     inner = (
