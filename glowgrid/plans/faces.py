@@ -21,19 +21,17 @@ def face_lookalikes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def primary_embedding_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Primary vector chosen for shoppers lacking a usable one; with ``out_dir``, writes the updated face store."""
+    """Primary vector chosen for shoppers lacking a usable one; also writes the updated face store (see ``publish``)."""
     c = open_catalog(spark, base_dir)
     chosen = FA.primary_backfill(c.face_embeddings, c.customers)
-    if out_dir:
-        publish(FA.with_backfilled_primary(c.face_embeddings, chosen), out_dir, "face_embeddings")
+    publish(FA.with_backfilled_primary(c.face_embeddings, chosen), out_dir, "face_embeddings")
     return chosen
 
 
 def deactivate_faces_of_inactive(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Vectors deactivated per inactive shopper; with ``out_dir``, writes the updated face store."""
+    """Vectors deactivated per inactive shopper; also writes the updated face store (see ``publish``)."""
     c = open_catalog(spark, base_dir)
-    if out_dir:
-        publish(FA.with_inactive_deactivated(c.face_embeddings, c.customers), out_dir, "face_embeddings")
+    publish(FA.with_inactive_deactivated(c.face_embeddings, c.customers), out_dir, "face_embeddings")
     return FA.deactivate_inactive_counts(c.face_embeddings, c.customers)
 
 

@@ -34,10 +34,10 @@ def stock_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingredient_flatten(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ordered ingredient rows per product; with ``out_dir``, writes the ingredient table."""
+    """Ordered ingredient rows per product; also writes the ingredient table (see ``publish``)."""
     return publish(G.ingredient_flatten(open_catalog(spark, base_dir).products), out_dir, "product_ingredients")
 
 
 def price_chain(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuilt price history chains; with ``out_dir``, writes the rebuilt price history."""
+    """Rebuilt price history chains; also writes the rebuilt price history (see ``publish``)."""
     return publish(P.price_chain(open_catalog(spark, base_dir).price_history), out_dir, "price_history")

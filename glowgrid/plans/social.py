@@ -10,7 +10,7 @@ from glowgrid.session import publish
 
 
 def mention_latest_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Latest snapshot of every mention; with ``out_dir``, writes the deduplicated mention table."""
+    """Latest snapshot of every mention; also writes the deduplicated mention table (see ``publish``)."""
     return publish(S.latest_mentions(open_catalog(spark, base_dir).social_mentions), out_dir, "social_mentions")
 
 

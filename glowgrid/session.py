@@ -73,10 +73,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def publish(df, out_dir: str | None, name: str):
-    """Write ``df`` as the table ``{out_dir}/{name}`` (overwrite) when an output folder is given."""
-    if out_dir:
-        df.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
-    return df
+    """Write ``df`` as the table ``{out_dir}/{name}`` and return the written table.
+
+    Without an output folder, it goes to a new one under the shared
+    checkpoint folder. A table that is there already is never replaced: that
+    is an error.
+    """
+    path = f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def materialize(df, name: str = "stage"):
