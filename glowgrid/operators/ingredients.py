@@ -17,12 +17,17 @@ def ingredient_flatten(products: DataFrame) -> DataFrame:
     """
     pieces = F.filter(F.transform(F.split("ingredients", ","), lambda x: F.trim(x)), lambda x: x != "")
     p = products.filter(F.col("ingredients").isNotNull()).select("product_id", F.posexplode(pieces).alias("pos", "name"))
+    return describe_ingredients(p, "product_id")
+
+
+def describe_ingredients(named: DataFrame, *keys: str) -> DataFrame:
+    """Describe ingredients (keys, ``pos`` from 0, ``name``): normalised name, active flag and allergen."""
     low = F.lower("name")
     allergen = None
     for word in ALLERGEN_WORDS:
         allergen = low.contains(word) if allergen is None else allergen | low.contains(word)
-    return p.select(
-        "product_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("name").alias("ingredient_name"),
+    return named.select(
+        *keys, (F.col("pos") + 1).cast("int").alias("position"), F.col("name").alias("ingredient_name"),
         F.trim(F.lower(F.substring_index("name", "(", 1))).alias("normalized_name"),
         (F.col("pos") < 3).alias("is_active"), allergen.alias("is_allergen"),
         F.when(low.contains("fragrance"), F.lit("fragrance")).alias("allergen_type"))

@@ -2,7 +2,8 @@
 
 A view declares logical tables, many-to-one relationships (child -> parent),
 dimensions and metrics, each with synonyms. A request names metrics,
-dimensions, equality filters, an order and a limit. The planner:
+dimensions, filters, an order and a limit. Filters are conditions (equality,
+ranges, lists) that must all hold; any of several is a nested list. The planner:
 
 * resolves every name through the view's names and synonyms (an unknown or
   ambiguous name is an error);
@@ -20,6 +21,8 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,11 +75,44 @@ class View:
         return next(t for t in self.tables if t.name == name)
 
 
+@dataclass
+class Condition:
+    """A test of one dimension, which null never passes.
+
+    ``op`` is one of ``=``, ``<``, ``<=``, ``>``, ``>=``, ``in`` (a list) and
+    ``between`` (two bounds, both included).
+    """
+
+    dimension: str
+    op: str
+    value: object
+
+    def holds(self, column: Column) -> Column:
+        match self.op:
+            case "=":
+                return column == F.lit(self.value)
+            case "<":
+                return column < F.lit(self.value)
+            case "<=":
+                return column <= F.lit(self.value)
+            case ">":
+                return column > F.lit(self.value)
+            case ">=":
+                return column >= F.lit(self.value)
+            case "in":
+                return column.isin(list(self.value))
+            case "between":
+                return column.between(*self.value)
+        raise ValueError(f"unknown condition {self.op!r}")
+
+
 @dataclass
 class Request:
+    """``filters``: values by dimension, or conditions of which all must hold; in a list within the list, one is enough."""
+
     metrics: list[str]
     dimensions: list[str] = field(default_factory=list)
-    filters: dict[str, object] = field(default_factory=dict)
+    filters: dict[str, object] | list[Condition | list[Condition]] = field(default_factory=list)
     order_by: list[tuple[str, bool]] = field(default_factory=list)
     limit: int | None = None
 
@@ -124,14 +160,15 @@ def answer(view: View, catalog: Catalog, request: Request) -> DataFrame:
     """Plan and run one metric request over ``view``."""
     metrics = [_resolve(m, view.metrics, "metric") for m in request.metrics]
     dims = [_resolve(d, view.dimensions, "dimension") for d in request.dimensions]
-    filters = [(_resolve(k, view.dimensions, "dimension"), v) for k, v in request.filters.items()]
+    given = [Condition(k, "=", v) for k, v in request.filters.items()] if isinstance(request.filters, dict) else request.filters
+    filters = [[(_resolve(c.dimension, view.dimensions, "dimension"), c) for c in (f if isinstance(f, list) else [f])] for f in given]
     dim_names = [d.name for d in dims]
     parts = []
     for table in dict.fromkeys(m.table for m in metrics):
-        needed = dims + [f for f, _ in filters]
+        needed = dims + [d for f in filters for d, _ in f]
         df = _table_frame(view, catalog, table, needed)
-        for f, v in filters:
-            df = df.filter(f.expr() == F.lit(v))
+        for f in filters:
+            df = df.filter(reduce(or_, [c.holds(d.expr()) for d, c in f]))
         mine = [m for m in metrics if m.table == table]
         aggs = [m.agg().alias(m.name) for m in mine]
         part = df.groupBy(*[d.expr().alias(d.name) for d in dims]).agg(*aggs) if dims else df.agg(*aggs)
@@ -151,7 +188,8 @@ def answer(view: View, catalog: Catalog, request: Request) -> DataFrame:
         j = out.join(right, cond, "full_outer")
         out = j.select(*[F.coalesce(F.col(n), F.col(f"_r_{n}")).alias(n) for n in dim_names],
                        *[c for c in j.columns if c not in dim_names and not c.startswith("_r_")])
-    if request.order_by:
+    # A limit without an order keeps the first groups, so that the result is always the same.
+    if request.order_by or request.limit is not None:
         cols = []
         for name, desc in request.order_by:
             target = _resolve(name, metrics + dims, "order column").name
@@ -183,6 +221,7 @@ def inventory_view() -> View:
             Dimension("category", "product", lambda: F.col("product.category"), ["product_category"]),
             Dimension("brand", "product", lambda: F.col("product.brand"), ["maker"]),
             Dimension("product_id", "stock", lambda: F.col("stock.product_id")),
+            Dimension("quantity_on_hand", "stock", lambda: F.col("stock.quantity_on_hand")),
         ],
         metrics=[
             Metric("total_on_hand", "stock", lambda: F.sum(F.col("stock.quantity_on_hand").cast("long")), ["on_hand"]),
@@ -211,6 +250,8 @@ def social_view() -> View:
             Dimension("product_id", "product", lambda: F.col("product.product_id")),
             Dimension("brand", "product", lambda: F.col("product.brand"), ["maker"]),
             Dimension("category", "product", lambda: F.col("product.category")),
+            Dimension("platform", "mention", lambda: F.col("mention.platform"), ["network"]),
+            Dimension("likes", "mention", lambda: F.col("mention.likes")),
         ],
         metrics=[
             Metric("review_count", "review", _count_distinct("review.review_id"), ["reviews"]),
@@ -232,6 +273,7 @@ def customer_view() -> View:
             Dimension("skin_tone", "customer", lambda: F.col("customer.skin_profile.skin_tone")),
             Dimension("skin_type", "customer", lambda: F.col("customer.skin_profile.skin_type")),
             Dimension("is_active", "customer", lambda: F.col("customer.is_active"), ["active"]),
+            Dimension("points_balance", "customer", lambda: F.col("customer.points_balance"), ["balance"]),
         ],
         metrics=[
             Metric("customer_count", "customer", _count_distinct("customer.customer_id"), ["shoppers"]),
@@ -240,9 +282,67 @@ def customer_view() -> View:
         ])
 
 
-VIEWS = {"inventory": inventory_view, "social": social_view, "customers": customer_view}
+def product_view() -> View:
+    """Products and their shades."""
+    return View(
+        "products",
+        tables=[LogicalTable("product", lambda c: c.products, "product_id", ["item"]),
+                LogicalTable("variant", lambda c: c.product_variants, "variant_id", ["shade"])],
+        relationships=[Relationship("variant", "product_id", "product", "product_id")],
+        dimensions=[
+            Dimension("brand", "product", lambda: F.col("product.brand"), ["maker"]),
+            Dimension("category", "product", lambda: F.col("product.category"), ["product_category"]),
+            Dimension("subcategory", "product", lambda: F.col("product.subcategory"), ["product_type"]),
+            Dimension("finish", "product", lambda: F.col("product.finish")),
+            Dimension("current_price", "product", lambda: F.col("product.current_price"), ["price"]),
+            Dimension("is_vegan", "product", lambda: F.col("product.is_vegan"), ["vegan"]),
+        ],
+        metrics=[
+            Metric("product_count", "product", _count_distinct("product.product_id"), ["products"]),
+            Metric("avg_price", "product", lambda: F.avg("product.current_price").cast("decimal(16,6)"), ["average_price"]),
+            Metric("min_price", "product", lambda: F.min("product.current_price"), ["lowest_price"]),
+            Metric("max_price", "product", lambda: F.max("product.current_price"), ["highest_price"]),
+            Metric("variant_count", "variant", _count_distinct("variant.variant_id"), ["shades"]),
+        ])
+
+
+def cart_view() -> View:
+    """Carts, as the cart event log leaves them; a completed cart is an order."""
+    from glowgrid.operators.cart import CartFold
+    return View(
+        "carts",
+        tables=[LogicalTable("cart", lambda c: CartFold(c.cart_events, c.products).sessions(), "session_id", ["order"])],
+        relationships=[],
+        dimensions=[
+            Dimension("status", "cart", lambda: F.col("cart.status"), ["cart_status"]),
+            Dimension("total_cents", "cart", lambda: F.col("cart.total_cents"), ["cart_total"]),
+        ],
+        metrics=[
+            Metric("cart_count", "cart", _count_distinct("cart.session_id"), ["carts"]),
+            Metric("avg_cart_value", "cart", lambda: F.avg(F.col("cart.total_cents") / 100.0), ["cart_value"]),
+            Metric("total_items", "cart", lambda: F.sum("cart.total_units"), ["units"]),
+            Metric("order_count", "cart", lambda: F.count_if(F.col("cart.status") == "completed"), ["orders"]),
+            Metric("total_revenue", "cart", lambda: F.sum(F.when(F.col("cart.status") == "completed", F.col("cart.total_cents") / 100.0)), ["revenue"]),
+        ])
+
+
+VIEWS = {"products": product_view, "inventory": inventory_view, "social": social_view, "carts": cart_view, "customers": customer_view}
 
 
 def semantic_query(spark: SparkSession, base_dir: str, view: str, request: Request) -> DataFrame:
     """Answer ``request`` over the named view on the tables in ``base_dir``."""
     return answer(VIEWS[view](), open_catalog(spark, base_dir), request)
+
+
+def answers_by_metric(spark: SparkSession, base_dir: str, requests: dict[int, tuple[str, Request]]) -> DataFrame:
+    """Answer several requests of one dimension each, by id: one row per request, group and metric.
+
+    Returns (request_id, group_value, metric, metric_value).
+    """
+    parts = []
+    for number, (view, request) in requests.items():
+        out = semantic_query(spark, base_dir, view, request)
+        group, *metrics = out.columns
+        values = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("metric_value")) for m in metrics])
+        parts.append(out.select(F.lit(number).alias("request_id"), F.col(group).cast("string").alias("group_value"), F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)

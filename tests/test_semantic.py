@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from glowgrid.plans.semantic import Dimension, LogicalTable, Metric, Relationship, Request, View, answer
+from glowgrid.plans.semantic import Condition, Dimension, LogicalTable, Metric, Relationship, Request, View, answer
 
 
 class _Tables:
@@ -62,3 +62,16 @@ def test_name_errors(spark):
 def test_grand_totals_without_dimensions(spark):
     out = answer(_view(), _tables(spark), Request(metrics=["revenue", "units", "stores"]))
     assert [tuple(r) for r in out.collect()] == [(22, 9, 2)]
+
+
+def test_ranges_lists_and_alternatives(spark):
+    view, tables = _view(), _tables(spark)
+    view.dimensions += [Dimension("total", "order", lambda: F.col("order.total"))]
+    groups = lambda filters, limit=None: [r.city for r in answer(view, tables, Request(["order_total"], ["city"], filters, limit=limit)).orderBy("city").collect()]
+    assert groups([Condition("total", ">", 7)]) == ["Lyon"]
+    assert groups([Condition("total", "between", (6, 7))]) == ["Nice"]
+    assert groups([Condition("town", "in", ["Nice", "Oslo"]), Condition("total", "<=", 7)]) == ["Nice"]
+    assert groups([[Condition("total", "<", 6), Condition("city", "=", "Nice")]]) == ["Lyon", "Nice"]
+    assert groups([], limit=1) == ["Lyon"]
+    with pytest.raises(ValueError, match="unknown condition"):
+        groups([Condition("total", "~", 7)])
