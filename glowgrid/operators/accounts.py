@@ -289,3 +289,30 @@ def update_profiles(customers: DataFrame, updates: DataFrame) -> DataFrame:
     return new.select("customer_id", *[F.coalesce(f"new_{f}", f"skin_profile.{f}").alias(f) for f in SKIN_FIELDS],
                       F.coalesce("new_preferences", "preferences").alias("preferences"),
                       F.coalesce("changes", F.lit(0)).alias("changes"), F.coalesce("broken_preferences", F.lit(0)).alias("broken_preferences"))
+
+
+def shopper_profiles(customers: DataFrame, updates: DataFrame, redemptions: DataFrame, carts: DataFrame, orders: DataFrame, items: DataFrame,
+                     products: DataFrame, reviews: DataFrame, messages: DataFrame) -> DataFrame:
+    """What the shop knows of each shopper, one row each.
+
+    Skin and points are those after all changes and redemptions. ``carts``,
+    ``orders`` and ``items`` are those of a folded cart log; ``reviews`` and
+    ``messages`` hold one row each. Every side is summed up per shopper before
+    it is joined. Without data, numbers and sums are 0 and the rest is null.
+    """
+    spent_points = redeem_points(customers, redemptions).filter("outcome = 'redeemed'").groupBy("customer_id").agg(F.sum("points").alias("redeemed"))
+    bought = orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("total_cents").alias("spent_cents"), F.max("checkout_ts").alias("last_order_ts"))
+    brands = (items.filter("quantity > 0").join(orders.select("order_id", "customer_id"), "order_id")
+              .join(products.select("product_id", F.lower(F.trim("brand")).alias("brand")), "product_id")
+              .groupBy("customer_id", "brand").agg(F.sum(F.col("quantity").cast("bigint")).alias("units"))
+              .groupBy("customer_id").agg(F.min_by("brand", F.struct(-F.col("units"), "brand")).alias("favorite_brand")))
+    open_carts = carts.filter("status = 'active'").groupBy("customer_id").agg(F.count("*").alias("open_carts"))
+    rated = reviews.groupBy("customer_id").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
+    chats = messages.groupBy("customer_id").agg(F.countDistinct("conv_id").alias("chats"))
+    out = update_profiles(customers, updates).select("customer_id", *SKIN_FIELDS).join(
+        customers.select("customer_id", F.coalesce("points_balance", F.lit(0)).alias("balance")), "customer_id")
+    for side in (spent_points, bought, brands, open_carts, rated, chats):
+        out = out.join(side, "customer_id", "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return out.select("customer_id", *SKIN_FIELDS, (F.col("balance") - F.coalesce("redeemed", F.lit(0))).alias("points"), count("orders"), count("spent_cents"),
+                      "last_order_ts", "favorite_brand", count("open_carts"), count("reviews"), "avg_rating", count("chats"))

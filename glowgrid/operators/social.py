@@ -89,6 +89,23 @@ def approx_distinct_authors(mentions: DataFrame, rsd: float = 0.01) -> DataFrame
         F.approx_count_distinct("author_handle", rsd).cast("long").alias("approx_authors"))
 
 
+def daily_authors(mentions: DataFrame) -> DataFrame:
+    """One mergeable sketch of the authors per product and UTC day: (product_id, day, authors).
+
+    Sketches of any days can be merged with ``hll_union_agg``; the estimate
+    of a merged sketch has a standard error of 1.6 percent.
+    """
+    known = mentions.filter("posted_at is not null and author_handle is not null")
+    return known.groupBy("product_id", utc_date("posted_at").alias("day")).agg(F.hll_sketch_agg("author_handle", F.lit(12)).alias("authors"))
+
+
+def mention_reach(daily: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """About how many different authors mentioned each product in the days up to each day, from daily sketches."""
+    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
+    reach = [F.hll_sketch_estimate(F.hll_union_agg("authors").over(by_day.rangeBetween(1 - n, 0))).alias(f"authors_{n}d") for n in spans]
+    return daily.select("product_id", "day", *reach)
+
+
 def hour_start(ts) -> F.Column:
     """Start of the UTC clock hour holding ``ts`` (independent of the session time zone)."""
     col = F.col(ts) if isinstance(ts, str) else ts

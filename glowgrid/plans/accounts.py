@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glowgrid.operators import accounts as A
 from glowgrid.operators.cart import CartFold
+from glowgrid.operators.social import valid_approved_reviews
 from glowgrid.plans.common import open_catalog
 from glowgrid.session import publish
 
@@ -29,3 +30,14 @@ def profile_update_lww(spark: SparkSession, base_dir: str) -> DataFrame:
     """Skin profile and preferences of every shopper after all changes."""
     c = open_catalog(spark, base_dir)
     return A.update_profiles(c.customers, c.account_records.filter("kind = 'profile_update'"))
+
+
+def shopper_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One profile per shopper for the shop assistant, written as a table (see ``publish``)."""
+    c = open_catalog(spark, base_dir)
+    fold = CartFold(c.cart_events, c.products)
+    records = lambda kind: c.account_records.filter(f"kind = '{kind}'")
+    profiles = A.shopper_profiles(
+        c.customers, records("profile_update"), records("redemption"), fold.sessions(), fold.orders(), fold.order_items(), c.products,
+        valid_approved_reviews(c.product_reviews, "customer_id", "rating"), c.chat_records.filter("kind = 'message'"))
+    return publish(profiles, out_dir, "shopper_profiles")

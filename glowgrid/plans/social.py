@@ -48,3 +48,8 @@ def hashtag_top(spark: SparkSession, base_dir: str) -> DataFrame:
 def influencer_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Influencer posts and viral hours per product."""
     return S.influencer_metrics(open_catalog(spark, base_dir).social_mentions)
+
+
+def mention_reach(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Authors reached per product in the last 7 and 28 days, from daily summaries, which are stored (see ``publish``)."""
+    return S.mention_reach(publish(S.daily_authors(open_catalog(spark, base_dir).social_mentions), out_dir, "daily_authors"))
