@@ -48,11 +48,12 @@ def active_gallery(faces: DataFrame, customers: DataFrame, dim: int = DIM) -> Da
 
 
 def identify(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshold: float = 0.55,
-             k: int = 5, dim: int = DIM) -> DataFrame:
+             k: int = 5, dim: int = DIM, no_confidence_at: float = 1.0) -> DataFrame:
     """Up to k nearest primary vectors per probe with L2 distance below ``threshold``.
 
     ``probes``: (probe_id, vec). match_level high below 0.40, else medium;
-    confidence = max(0, 1 - distance).
+    confidence falls from 1 at distance 0 to 0 at ``no_confidence_at`` (an
+    older scale of the shop ends at 1.5).
     """
     gallery = identify_gallery(faces, customers, dim)
     found = nearest(probes.select("probe_id", "vec"), gallery, "l2", k, threshold)
@@ -65,7 +66,7 @@ def identify(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshol
         "probe_id", F.col("rank").cast("int"), "customer_id", "embedding_id", "first_name",
         F.round("dist", 4).alias("distance"),
         F.when(F.col("dist") < 0.40, "high").otherwise("medium").alias("match_level"),
-        F.round(F.greatest(F.lit(0.0), 1 - F.col("dist")), 4).alias("confidence"))
+        F.round(F.greatest(F.lit(0.0), 1 - F.col("dist") / no_confidence_at), 4).alias("confidence"))
 
 
 def _empty_identify(probes: DataFrame) -> DataFrame:
@@ -269,7 +270,7 @@ def identify_approx(probes: DataFrame, faces: DataFrame, customers: DataFrame, t
         "probe_id", F.col("rank").cast("int"), "customer_id", "embedding_id", "first_name",
         F.round("dist", 4).alias("distance"),
         F.when(F.col("dist") < 0.40, "high").otherwise("medium").alias("match_level"),
-        F.round(F.greatest(F.lit(0.0), 1 - F.col("dist")), 4).alias("confidence"))
+        F.round(F.greatest(F.lit(0.0), 1 - F.col("dist") / no_confidence_at), 4).alias("confidence"))
 
 
 def pair_recall(found: DataFrame, exact: DataFrame) -> DataFrame:

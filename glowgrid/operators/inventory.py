@@ -27,7 +27,7 @@ def reorder_list(stock: DataFrame, locations: DataFrame) -> DataFrame:
     """Stock rows at or below their reorder point at active locations, with the quantity to order."""
     loc = locations.filter(F.col("is_active")).select("location_id", "location_type")
     s = stock.filter(F.col("reorder_point").isNotNull() & (F.col("quantity_on_hand") <= F.col("reorder_point")))
-    return s.join(F.broadcast(loc), "location_id").select(
+    return s.join(loc, "location_id").select(
         "stock_id", "product_id", "variant_id", "location_id", "location_type", "quantity_on_hand",
         F.col("reorder_quantity").alias("order_quantity"))
 
@@ -35,10 +35,10 @@ def reorder_list(stock: DataFrame, locations: DataFrame) -> DataFrame:
 def pickup_locations(stock: DataFrame, locations: DataFrame) -> DataFrame:
     """(product, store) pairs where a pickup store holds units available now."""
     loc = locations.filter(F.col("is_active") & F.col("is_pickup_enabled")).select("location_id", "name", "city")
-    s = stock.join(F.broadcast(loc.select("location_id")), "location_id", "left_semi")
+    s = stock.join(loc.select("location_id"), "location_id", "left_semi")
     agg = s.groupBy("product_id", "location_id").agg(
         F.sum(F.col("quantity_on_hand").cast("long") - F.col("quantity_reserved")).alias("available"))
-    return agg.filter(F.col("available") > 0).join(F.broadcast(loc), "location_id").select(
+    return agg.filter(F.col("available") > 0).join(loc, "location_id").select(
         "product_id", "location_id", "name", "city", "available")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from glowgrid.operators import accounts as A
+from glowgrid.operators import erasure as E
 from glowgrid.operators.cart import CartFold
 from glowgrid.operators.social import valid_approved_reviews
 from glowgrid.plans.common import open_catalog
@@ -41,3 +42,17 @@ def shopper_profiles(spark: SparkSession, base_dir: str, out_dir: str | None = N
         c.customers, records("profile_update"), records("redemption"), fold.sessions(), fold.orders(), fold.order_items(), c.products,
         valid_approved_reviews(c.product_reviews, "customer_id", "rating"), c.chat_records.filter("kind = 'message'"))
     return publish(profiles, out_dir, "shopper_profiles")
+
+
+ERASED_TABLES = ["customers", "face_embeddings", "product_reviews", "cart_events", "account_records", "chat_records"]
+
+
+def shopper_erasure(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Erase all inactive shoppers; writes the six tables without them, and the receipt (see ``publish``)."""
+    c = open_catalog(spark, base_dir)
+    requests = c.customers.filter("is_active = false").select("customer_id")
+    new, receipt = E.erase_shoppers(requests, {name: c.table(name) for name in ERASED_TABLES})
+    written = {name: publish(df, out_dir, f"{name}.parquet") for name, df in new.items()}
+    if rest := E.left_behind(requests, written):
+        raise ValueError(f"erased shoppers are left in {rest}")
+    return publish(receipt, out_dir, "erasure_receipt")

@@ -5,9 +5,10 @@ their quotes), every field as text. Columns are matched to the declared
 ones by name ignoring case; declared columns missing from the file become
 null and extra file columns are dropped. Null tokens ('' and values that trim
 to NULL or null) become null, then each field is cast with ``try_cast``: a
-row with a field that does not parse, or with the wrong number of fields, is
-rejected with its reason instead of failing the load (permissive mode).
-Fail-fast mode raises on the first bad row instead.
+row with a field that does not parse is rejected with its reason instead of
+failing the load (permissive mode). Fields missing at the end of a row are
+null, and surplus ones are dropped. Fail-fast mode raises on the first row
+with a bad field or another number of fields instead.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def read_csv_table(spark: SparkSession, path: str, table: str, fail_fast: bool =
         value = _field_expr(text, f.dataType)
         cols.append(value.alias(f.name))
         checks.append(F.when(text.isNotNull() & value.isNull(), F.lit(f"bad value in {f.name}")))
-    reason = F.coalesce(F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed row")), *checks)
+    reason = F.coalesce(F.lit(None).cast("string"), *checks)
     tagged = raw.select(*cols, reason.alias("_reason"), F.col(CORRUPT))
     if fail_fast:
         bad = tagged.filter(F.col("_reason").isNotNull()).select("_reason").first()

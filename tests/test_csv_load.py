@@ -37,3 +37,14 @@ def test_permissive_load(spark):
 def test_fail_fast_load(spark):
     with pytest.raises(ValueError, match="latitude"):
         read_csv_table(spark, _write(CSV), "locations", fail_fast=True)
+
+
+def test_rows_with_another_number_of_fields_are_loaded(spark):
+    # Made-up rows: the second ends early, the third has two fields too many.
+    folder = _write("location_id,name,location_type,latitude\nL1,Main St,store,40.5\nL2,Depot\nL3,Pop,popup,1.5,x,y\n")
+    loaded, rejected = read_csv_table(spark, folder, "locations")
+    assert {(r.location_id, r.name, r.location_type, r.latitude) for r in loaded.collect()} == {
+        ("L1", "Main St", "store", 40.5), ("L2", "Depot", None, None), ("L3", "Pop", "popup", 1.5)}
+    assert rejected.count() == 0
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv_table(spark, folder, "locations", fail_fast=True)[0].collect()
