@@ -59,7 +59,7 @@ def test_archives_read_back_whole(spark):
 
 
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "INTERVAL", 32)
+    monkeypatch.setattr(embeddings, "BLOCK", 8)
     monkeypatch.setattr(embeddings, "LEAF", 4)
     rng = np.random.default_rng(1)
     near = rng.normal(size=8) + 0.12 * rng.normal(size=(60, 8))
@@ -78,3 +78,11 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert {i: (r.n_links, r.component_id) for i, r in got.items()} == want
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
     assert embeddings.link_vectors(spark.range(0).select(F.col("id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
+
+
+def test_vectors_without_id_link_like_others(spark):
+    a, b, c = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(None, a), (5, a), (7, a), (None, b), (None, b), (9, c), (None, None)]
+    out = embeddings.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted(map(tuple, out), key=str) == sorted([
+        (None, 2, 5, False), (5, 2, 5, True), (7, 2, 5, False), (None, 1, None, True), (None, 1, None, True), (9, 0, 9, True), (None, 0, None, True)], key=str)
