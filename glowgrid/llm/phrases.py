@@ -19,12 +19,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glowgrid.llm.session import prepare
+from glowgrid.llm.session import prepare, small_parts
 from glowgrid.session import materialize
 
 LONGEST = 4
 # Suffixes and word pairs counted together before a task hands them on.
-COUNTED = 1 << 20
+COUNTED = 1 << 19
 # Leaves whose subtrees are built together, which bounds a task's memory.
 GROUP_LEAVES = 1 << 18
 # Size, as a power of two, of the table of word pairs that may be frequent. It
@@ -76,7 +76,7 @@ def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
-        for b in chain(batches, [None]):
+        for b in chain(chain.from_iterable(map(small_parts, batches)), [None]):
             if b is not None:
                 words, piece, text = split_words(b["text"].cast(pa.binary()).to_pylist())
                 waiting.append(pair_places(words, piece, _language_hashes(b)[text]).astype(np.int32))
@@ -125,7 +125,7 @@ def suffix_leaves(texts: DataFrame, min_count: int) -> DataFrame:
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
-        for b in chain(batches, [None]):
+        for b in chain(chain.from_iterable(map(small_parts, batches)), [None]):
             if b is not None:
                 waiting.append(count(b))
             if waiting and (b is None or sum(map(len, waiting)) > COUNTED):
