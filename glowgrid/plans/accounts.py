@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glowgrid.operators.account_groups import account_groups
 from glowgrid.operators import accounts as A
 from glowgrid.operators import erasure as E
 from glowgrid.operators.cart import CartFold
@@ -56,3 +57,9 @@ def shopper_erasure(spark: SparkSession, base_dir: str, out_dir: str | None = No
     if rest := E.left_behind(requests, written):
         raise ValueError(f"erased shoppers are left in {rest}")
     return publish(receipt, out_dir, "erasure_receipt")
+
+
+def shopper_account_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that share an email address or a face, over any chain of links."""
+    c = open_catalog(spark, base_dir)
+    return account_groups(c.customers, c.face_embeddings)
