@@ -14,7 +14,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from glowgrid.llm import contamination, jobs, licenses, packing, simhash
-from glowgrid.llm.components import connected_components
+from glowgrid.operators.components import connected_components
 
 # Made-up texts: null, empty, blank, very long, in other scripts, and with repeats.
 ODD = [None, "", " \n\t", "x " * 60_000, "É a. B'c »... ²5 \x1c", "日本 語 text text text", "Same words here again", "same  WORDS here\nagain"]
