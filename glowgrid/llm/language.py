@@ -9,7 +9,6 @@ windows, and the windows' log probabilities are averaged.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,10 +26,14 @@ BATCH = 512
 EMBED = 6
 WIDTHS = (2, 3, 4)
 FILTERS = 10
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; fractions and raised digits are none."""
+    return any(map(str.isalpha, text or ""))
+
+
 @dataclass
 class LanguageModel:
     """Byte vectors, filters (all laid out at the greatest width) and the softmax layer."""
@@ -54,7 +57,7 @@ class LanguageModel:
             np.add.at(total, owner, self.log_probabilities(windows))
             np.add.at(count, owner, 1)
         p = np.exp(_log_softmax(total / np.maximum(count, 1)[:, None]))
-        known = [bool(t) and LETTER.search(t) is not None for t in texts]
+        known = [has_letter(t) for t in texts]
         best = p.argmax(axis=1)
         return (
             [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)],
@@ -105,10 +108,10 @@ def _log_softmax(z: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: list[str], epochs: int = 8, seed: int = 5) -> LanguageModel:
     """Fit the network on labelled texts by gradient descent (Adam); texts without letters are left out."""
-    languages = sorted({y for t, y in zip(texts, labels) if LETTER.search(t)})
+    languages = sorted({y for t, y in zip(texts, labels) if has_letter(t)})
     if not languages:
         raise ValueError("no labelled text with letters to learn languages from")
-    per_text = [(windows_of(t), languages.index(y)) for t, y in zip(texts, labels) if LETTER.search(t)]
+    per_text = [(windows_of(t), languages.index(y)) for t, y in zip(texts, labels) if has_letter(t)]
     x = np.concatenate([w for w, _ in per_text])
     y = np.concatenate([np.full(len(w), i) for w, i in per_text])
     rng = np.random.default_rng(seed)

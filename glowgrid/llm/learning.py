@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def is_held_out(id_col: str, parts: int, part: int) -> Column:
-    """Whether crc32 of the id, written as text, leaves remainder ``part`` when divided by ``parts``."""
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part
+    """Whether crc32 of the id, written as text, leaves remainder ``part`` when divided by ``parts``; rows without id are held out too."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(True))
 
 
 def labelled_sample(docs: DataFrame, label: str, texts: int, max_chars: int, per_class: bool = False) -> pd.DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
 
-from glowgrid.llm import language, quality, toxicity
+from glowgrid.llm import language, learning, quality, toxicity
 
 # Made-up word parts of two invented languages, and made-up insults.
 PARTS = {"aa": ["tha", "ing", "er", "wh", "ou", "st"], "bb": ["ción", "ez", "lla", "que", "ñ", "os"]}
@@ -88,3 +89,13 @@ def test_fit_never_sees_held_out_labels(spark):
     docs = spark.createDataFrame([(i, sentence(rng, "aa" if i % 2 else "bb"), "aa" if i % 2 else "bb") for i in range(200)], "doc_id bigint, text string, lang string")
     wrong = docs.withColumn("held", language.held_out()).selectExpr("doc_id", "text", "if(held, 'wrong', lang) lang")
     assert language.fit(wrong).languages == ["aa", "bb"]
+
+
+def test_fractions_and_raised_digits_are_no_letters():
+    assert not any(map(language.has_letter, (None, "", "½ ² 12_")))
+    assert language.has_letter("½ é")
+
+
+def test_rows_without_id_are_held_out(spark):
+    ids = spark.createDataFrame([(None,), (3,)], "doc_id bigint")
+    assert [r[0] for r in ids.select(learning.is_held_out("doc_id", 3, (zlib.crc32(b"3") + 1) % 3)).collect()] == [True, False]
