@@ -237,7 +237,7 @@ def with_inactive_deactivated(faces: DataFrame, customers: DataFrame) -> DataFra
 
 def identify_approx(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshold: float = 0.55,
                     k: int = 5, dim: int = DIM, bucket_length: float = 2.0, tables: int = 12,
-                    seed: int = 7) -> DataFrame:
+                    seed: int = 7, no_confidence_at: float = 1.0) -> DataFrame:
     """Two-stage identification: LSH candidates, then exact distance and the rules of :func:`identify`.
 
     Stage one is Spark ML's random-projection LSH similarity join, which

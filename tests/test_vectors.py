@@ -79,3 +79,19 @@ def test_privacy_gate_reveals_only_on_matching_email(spark):
     assert out["q1"].verified and out["q1"].last_name == "Lee" and not out["q1"].treat_as_new
     assert not out["q2"].verified and out["q2"].email is None and out["q2"].first_name == "Ana"
     assert not out["q3"].verified and out["q3"].treat_as_new
+
+
+def test_two_stage_identification_returns_what_the_exact_one_does(spark):
+    # Made-up faces: every shopper has a primary vector, and a probe close to it.
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(40, 16))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    near = base + 0.05 * rng.normal(size=base.shape)
+    faces = spark.createDataFrame([(f"e{i}", f"c{i}", v.tolist(), True, True) for i, v in enumerate(base)],
+                                  "embedding_id string, customer_id string, embedding array<float>, is_primary boolean, is_active boolean")
+    customers = spark.createDataFrame([(f"c{i}", f"Name {i}", True) for i in range(40)], "customer_id string, first_name string, is_active boolean")
+    probes = spark.createDataFrame([(f"q{i}", v.tolist()) for i, v in enumerate(near)], "probe_id string, vec array<float>")
+    for scale in ({}, {"no_confidence_at": 1.5}):
+        exact = FA.identify(probes, faces, customers, dim=16, **scale)
+        found = FA.identify_approx(probes, faces, customers, dim=16, **scale)
+        assert sorted(found.collect()) == sorted(exact.collect())
