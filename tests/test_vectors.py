@@ -95,3 +95,10 @@ def test_two_stage_identification_returns_what_the_exact_one_does(spark):
         exact = FA.identify(probes, faces, customers, dim=16, **scale)
         found = FA.identify_approx(probes, faces, customers, dim=16, **scale)
         assert sorted(found.collect()) == sorted(exact.collect())
+
+
+def test_recall_counts_the_exact_pairs_that_were_found(spark):
+    pairs = "probe_id string, embedding_id string"
+    exact = spark.createDataFrame([("q1", "e1"), ("q1", "e2"), ("q2", "e1"), ("q3", "e3")], pairs)
+    found = spark.createDataFrame([("q1", "e1"), ("q2", "e1"), ("q3", "e3"), ("q3", "e9")], pairs)
+    assert tuple(FA.pair_recall(found, exact).first()) == (4, 3, 0.75)
