@@ -11,8 +11,8 @@ the data is (face vectors of one shopper lie close together).
 Cosine search uses the same pruning on unit vectors, where cosine s and
 Euclidean distance d are tied by d = sqrt(2 - 2s).
 
-Vector maths runs in Arrow-batched pandas UDFs with numpy: distances of a
-batch of vectors to all pivots are one matrix product, far cheaper than
+Vector maths runs on Arrow batches with numpy: distances of a batch of
+vectors to all pivots are one matrix product, far cheaper than
 element-by-element expressions. Final scores are recomputed per pair in
 double precision.
 
@@ -28,6 +28,8 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_PIVOTS = 1024
 SLACK = 1e-6
+# Groups of a search over few vectors; with more, groups grow until their
+# blocks have BLOCK_ROWS rows, and then their number does.
+GROUPS = 64
+BLOCK_ROWS = 49152
+# Scores of one matrix product, and pairs scored again at once.
+SCORES_AT_ONCE = 1 << 22
+PAIRS_AT_ONCE = 1 << 13
 
 
 def _matrix(vecs: pd.Series) -> np.ndarray:
@@ -92,12 +101,10 @@ def pair_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(s)
 
 
-def choose_pivots(gallery: DataFrame, vec: str = "vec", max_pivots: int = MAX_PIVOTS) -> tuple[list, np.ndarray]:
-    """A deterministic sample of about sqrt(n) gallery vectors (ids and matrix), at most ``max_pivots``."""
-    n = gallery.count()
-    p = max(1, min(max_pivots, int(math.sqrt(max(n, 1)))))
+def choose_pivots(gallery: DataFrame, count: int, vec: str = "vec") -> tuple[list, np.ndarray]:
+    """A deterministic sample of ``count`` gallery vectors (ids and matrix)."""
     rows = (gallery.select("embedding_id", vec).orderBy(F.xxhash64("embedding_id"), "embedding_id")
-            .limit(p).collect())
+            .limit(count).collect())
     if not rows:
         return [], np.zeros((0, 0))
     return [r["embedding_id"] for r in rows], np.array([list(r[vec]) for r in rows], dtype=np.float64)
@@ -106,63 +113,91 @@ def choose_pivots(gallery: DataFrame, vec: str = "vec", max_pivots: int = MAX_PI
 KNN_SCHEMA = "probe_id string, embedding_id string, customer_id string, score double"
 
 
+def _vectors(rows: pa.Table) -> np.ndarray:
+    """The vectors of a table's rows as a matrix that shares the table's memory."""
+    return pa.concat_arrays(rows["vec"].chunks).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
+
+def _pair_scores(metric: str, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Scores of paired rows in double precision; equal pairs get equal scores wherever they stand."""
+    x, y = x.astype(np.float64), y.astype(np.float64)
+    if metric == "cosine":
+        return (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+    return np.sqrt(((x - y) ** 2).sum(axis=1))
+
+
+def _equal_keys(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions (i, j) of all equal values a[i] = b[j], in the order of i."""
+    left = pd.DataFrame({"key": a.to_pandas(), "i": np.arange(len(a))})
+    both = left.merge(pd.DataFrame({"key": b.to_pandas(), "j": np.arange(len(b))}), on="key")
+    both = both.sort_values("i", kind="stable")
+    return both["i"].to_numpy(), both["j"].to_numpy()
+
+
 def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bool, exclude_owner: bool):
-    """Per (cluster, salt) group: score every probe against the gallery block with matrix products.
+    """Score every probe of a group against the group's gallery vectors, and keep the k best of each.
 
-    Keeps, per probe, the k best candidates that pass the threshold and the
-    exclusions; L2 distances of kept rows are recomputed directly per pair.
+    A matrix product rates a slice of the probes against all vectors at a
+    time (``nearness``: cosine, or minus the squared distance). What can be
+    among the k best, allowing for the product's rounding, is scored again
+    pair by pair in double precision; ties go to the smaller embedding_id.
     """
-    def empty() -> pd.DataFrame:
-        return pd.DataFrame({"probe_id": pd.Series([], dtype=object), "embedding_id": pd.Series([], dtype=object),
-                             "customer_id": pd.Series([], dtype=object), "score": pd.Series([], dtype="float64")})
-
-    def score(probes: pd.DataFrame, gallery: pd.DataFrame) -> pd.DataFrame:
-        if probes.empty or gallery.empty:
-            return empty()
-        p = _matrix(probes["vec"])
-        g = _matrix(gallery["vec"])
+    def score(group: pa.Table) -> pa.Table:
+        probes = group.filter(pc.equal(group["side"], 0))
+        gallery = group.filter(pc.equal(group["side"], 1)).sort_by("row_id")
+        if not len(probes) or not len(gallery):
+            return pa.table([pa.array([], t) for t in (pa.string(), pa.string(), pa.string(), pa.float64())],
+                            ["probe_id", "embedding_id", "customer_id", "score"])
+        p, g = _vectors(probes), _vectors(gallery)
         if metric == "cosine":
-            with np.errstate(invalid="ignore", divide="ignore"):
-                s = (p @ g.T) / (np.linalg.norm(p, axis=1)[:, None] * np.linalg.norm(g, axis=1)[None, :])
-            key = -s
-            ok = np.ones_like(s, dtype=bool) if threshold is None else s >= threshold - 1e-9
+            # Unit vectors in single precision, which halves time and memory of the product.
+            right = _unit(g.astype(np.float64)).astype(np.float32)
+            slack, least = (p.shape[1] + 8) * 2.0 ** -23, threshold
         else:
-            d2 = (p * p).sum(axis=1)[:, None] + (g * g).sum(axis=1)[None, :] - 2.0 * (p @ g.T)
-            key = np.sqrt(np.maximum(d2, 0.0))
-            ok = np.ones_like(key, dtype=bool) if threshold is None else key < threshold + 1e-6
-        gid = gallery["embedding_id"].to_numpy()
-        gcust = gallery["customer_id"].to_numpy()
-        if exclude_self:
-            ok &= probes["probe_id"].to_numpy()[:, None] != gid[None, :]
-        if exclude_owner:
-            ok &= probes["owner"].to_numpy()[:, None] != gcust[None, :]
-        rows_p, rows_g, vals = [], [], []
-        for i in range(len(p)):
-            cand = np.nonzero(ok[i])[0]
-            if cand.size == 0:
-                continue
-            if cand.size > k:
-                kth = np.partition(key[i, cand], k - 1)[k - 1]
-                cand = cand[key[i, cand] <= kth + 1e-9]
-            for j in cand:
-                if metric == "cosine":
-                    v = float(s[i, j])
-                else:
-                    v = float(np.sqrt(((p[i] - g[j]) ** 2).sum()))
-                rows_p.append(probes["probe_id"].iat[i])
-                rows_g.append(j)
-                vals.append(v)
-        if not rows_p:
-            return empty()
-        return pd.DataFrame({"probe_id": rows_p, "embedding_id": gid[rows_g], "customer_id": gcust[rows_g],
-                             "score": np.asarray(vals, dtype="float64")})
+            right = g.astype(np.float64)
+            g2 = (right * right).sum(axis=1)
+            least = None if threshold is None else -threshold * threshold
+        excluded = [_equal_keys(probes[key], gallery[key]) for key, wanted in (("row_id", exclude_self), ("owner", exclude_owner)) if wanted]
+        found = []
+        step = max(1, SCORES_AT_ONCE // len(g))
+        for at in range(0, len(p), step):
+            left = p[at:at + step].astype(np.float64)
+            if metric == "cosine":
+                nearness = _unit(left).astype(np.float32) @ right.T
+            else:
+                p2 = (left * left).sum(axis=1)
+                nearness = 2.0 * left @ right.T
+                nearness -= g2
+                nearness -= p2[:, None]
+                slack = 1e-12 * (p2 + g2.max())
+            for i, j in excluded:
+                here = slice(*np.searchsorted(i, (at, at + step)))
+                nearness[i[here] - at, j[here]] = -np.inf
+            low = np.broadcast_to(-np.inf if least is None else least - slack, len(left))
+            near = nearness >= low[:, None].astype(nearness.dtype)
+            if np.count_nonzero(near) > 8 * k * len(left):
+                n = min(k, len(g))
+                kth = nearness.max(axis=1) if n == 1 else np.partition(nearness, -n, axis=1)[:, -n]
+                near = nearness >= np.maximum(low, kth - 2 * slack)[:, None].astype(nearness.dtype)
+            i, j = np.divmod(np.flatnonzero(near), len(g))
+            real = nearness[i, j] > -np.inf
+            i, j = i[real], j[real]
+            exact = np.concatenate([np.zeros(0), *(_pair_scores(metric, left[i[x:x + PAIRS_AT_ONCE]], g[j[x:x + PAIRS_AT_ONCE]])
+                                                   for x in range(0, len(i), PAIRS_AT_ONCE))])
+            order = np.lexsort((j, -exact if metric == "cosine" else exact, i))
+            first = np.searchsorted(i, i)  # i is in order, and stays so
+            order = order[np.arange(len(i)) - first < k]
+            found.append((i[order] + at, j[order], exact[order]))
+        i, j, exact = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"probe_id": probes["row_id"].take(pa.array(i)), "embedding_id": gallery["row_id"].take(pa.array(j)),
+                         "customer_id": gallery["owner"].take(pa.array(j)), "score": pa.array(exact)})
 
     return score
 
 
 def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int = 5,
             threshold: float | None = None, exclude_self: bool = False, exclude_owner: bool = False,
-            block_rows: int = 4096, max_pivots: int = MAX_PIVOTS) -> DataFrame | None:
+            block_rows: int = BLOCK_ROWS, max_pivots: int = MAX_PIVOTS) -> DataFrame | None:
     """Exact k nearest gallery vectors per probe: (probe_id, embedding_id, customer_id, score).
 
     ``metric`` "l2" (score = distance, keep < threshold) or "cosine" (score
@@ -171,18 +206,21 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
     ``gallery``: embedding_id, customer_id, vec. ``exclude_self`` skips the
     gallery row whose embedding_id equals the probe_id.
 
-    Plan: pivots split the gallery into clusters; each cluster is cut into
-    blocks of about ``block_rows`` rows (salts sized from the cluster
-    counts), and probes into blocks of the same size. Probes visit only the
-    clusters the triangle inequality allows; each (gallery block, probe
-    block) pair is one group of a grouped pandas function that scores it
-    with one matrix product and keeps the best k per probe. Results of all
-    blocks are then reduced to the best k per probe.
+    Plan: pivots split the gallery into clusters, about one per block of
+    gallery rows; larger clusters are cut into blocks (salts sized from the
+    cluster counts), and probes into blocks of the same size. Probes visit
+    only the clusters the triangle inequality allows; each (gallery block,
+    probe block) pair is one group, scored by itself, that keeps the best k
+    per probe. Blocks grow with the work up to ``block_rows`` rows, which
+    bounds the memory of a group; each vector is sent once per block of the
+    other side.
     """
     if metric == "cosine":
         gallery = gallery.filter(F.exists("vec", lambda x: x != 0))
         probes = probes.filter(F.exists("vec", lambda x: x != 0))
-    ids, pivots = choose_pivots(gallery, "vec", max_pivots)
+    n_gallery, n_probes = gallery.count(), probes.count()
+    block_rows = min(block_rows, max(4096, math.isqrt(n_gallery * n_probes // GROUPS)))
+    ids, pivots = choose_pivots(gallery, min(max_pivots, math.ceil(n_gallery / block_rows)))
     if not ids:
         return None
     pdist = pivot_distance_udf(pivots, metric)
@@ -220,7 +258,7 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
     # Probes are cut into blocks too, so a group never holds more than about
     # block_rows probes and block_rows gallery rows: gallery blocks are sent to
     # every probe block, probe rows to the gallery blocks they may match.
-    n_pb = max(1, math.ceil(probes.count() / block_rows))
+    n_pb = max(1, math.ceil(n_probes / block_rows))
     visits = visits.withColumn("pblock", F.pmod(F.xxhash64("probe_id"), F.lit(n_pb)))
     g = g.withColumn("pblock", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_pb - 1).cast("long"))))
     # Probe visits and gallery rows of a block travel together, tagged by side.
@@ -230,9 +268,4 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
                                   F.lit(1).alias("side"), F.col("embedding_id").alias("row_id"),
                                   F.col("customer_id").alias("owner"), "vec")))
 
-    def per_block(pdf: pd.DataFrame) -> pd.DataFrame:
-        probes = pdf[pdf["side"] == 0].rename(columns={"row_id": "probe_id"}).reset_index(drop=True)
-        gallery = pdf[pdf["side"] == 1].rename(columns={"row_id": "embedding_id", "owner": "customer_id"})
-        return scorer(probes, gallery.reset_index(drop=True))
-
-    return both.groupBy("cluster", "salt", "pblock").applyInPandas(per_block, KNN_SCHEMA)
+    return both.groupBy("cluster", "salt", "pblock").applyInArrow(scorer, KNN_SCHEMA)

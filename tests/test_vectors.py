@@ -102,3 +102,16 @@ def test_recall_counts_the_exact_pairs_that_were_found(spark):
     exact = spark.createDataFrame([("q1", "e1"), ("q1", "e2"), ("q2", "e1"), ("q3", "e3")], pairs)
     found = spark.createDataFrame([("q1", "e1"), ("q2", "e1"), ("q3", "e3"), ("q3", "e9")], pairs)
     assert tuple(FA.pair_recall(found, exact).first()) == (4, 3, 0.75)
+
+
+def test_neighbours_of_many_equal_vectors_are_the_first_by_id_and_sent_once_per_block(spark):
+    # Made-up gallery: each of 12 vectors stands in it 25 times, every time for another shopper.
+    rng = np.random.default_rng(2)
+    kinds = rng.normal(size=(12, 16)).astype(np.float32)
+    rows = [(f"e{i:03d}", f"c{i:03d}", kinds[i % 12].tolist()) for i in range(300)]
+    gallery = spark.createDataFrame(rows, "embedding_id string, customer_id string, vec array<float>")
+    probes = gallery.select(gallery.customer_id.alias("probe_id"), "vec", gallery.customer_id.alias("owner"))
+    found = nearest(probes, gallery, "cosine", 3, 0.999, exclude_owner=True).collect()
+    got = sorted((r.probe_id, r.embedding_id) for r in found)
+    want = [(f"c{i:03d}", f"e{j:03d}") for i in range(300) for j in [j for j in range(i % 12, 300, 12) if j != i][:3]]
+    assert got == want
