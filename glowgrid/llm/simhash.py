@@ -107,7 +107,7 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("fp", "bucket"), F.col("blocks")).cast("int")
     placed = (
-        keyed.join(shared, "bucket").withColumn("blocks", blocks).withColumn("own", own)
+        keyed.join(shared.hint("merge"), "bucket").withColumn("blocks", blocks).withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
         .agg(F.collect_list("fp").alias("members"))
@@ -130,7 +130,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
     without words (null, empty, blank) share fingerprint 0 and so one group.
     Rows with equal texts share a fingerprint and are compared once, so a
     text copied any number of times costs no more than one. Other columns of
-    ``docs`` are ignored; an empty table gives an empty result.
+    ``docs`` are ignored; an empty table gives an empty result. No table that
+    grows with the documents is broadcast, so the driver's memory does not
+    grow with them.
     """
     prepare(docs.sparkSession)
 
@@ -143,12 +145,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
     groups = materialize(connected_components(link_fingerprints(prints, radius)), "fingerprint_groups")
     classes = (
         prints.groupBy("fp").agg(F.min("id").alias("least"))
-        .join(groups.withColumnRenamed("node", "fp"), "fp", "left")
+        .join(groups.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
         .withColumn("component", F.coalesce("component", "fp"))
     )
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = classes.select("fp", "component").join(least, "component").select("fp", "component_id")
-    return prints.join(named, "fp").select(
+    named = classes.select("fp", "component").join(least.hint("merge"), "component").select("fp", "component_id")
+    return prints.join(named.hint("merge"), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -163,4 +165,4 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4,
     order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("row_number").alias("row"))
     groups = near_duplicates(stored.withColumn("row_order", order), shingle_words, radius, "row_order")
     kept = groups.filter(F.col("row_order.row") == F.col("component_id.row")).select(F.col("row_order.row").alias("row_number"))
-    return stored.join(kept, "row_number", "left_semi").select(*docs.columns)
+    return stored.join(kept.hint("merge"), "row_number", "left_semi").select(*docs.columns)

@@ -19,7 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, first for the larger ends of its links, then for the smaller
     ones, until nothing moves. Rounds grow with the logarithm of the longest
     chain. Links stay distributed; only two totals per round reach the
-    driver, to tell whether anything moved.
+    driver, to tell whether anything moved. Joins are merge joins, because
+    the tables grow with the links, and a broadcast would hold one whole in
+    the driver's memory.
     """
     edges = materialize(
         links.filter("a <> b")
@@ -45,14 +47,14 @@ def _pull_large(edges: DataFrame) -> DataFrame:
     so hubs drop out of the lookup table.
     """
     lower = edges.groupBy("hi").agg(F.min("lo").alias("least")).withColumnRenamed("hi", "lo")
-    return edges.join(lower, "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo"))
+    return edges.join(lower.hint("merge"), "lo", "left").select("hi", F.coalesce("least", "lo").alias("lo"))
 
 
 def _pull_small(edges: DataFrame) -> DataFrame:
     """Relink the smaller neighbours of each node, and the node itself, to the smallest of them."""
     least = edges.groupBy("hi").agg(F.min("lo").alias("least"))
     return (
-        edges.join(least, "hi")
+        edges.join(least.hint("merge"), "hi")
         .select(F.explode(F.array(F.struct("hi", F.col("least").alias("lo")),
                                   F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("e"))
         .select("e.hi", "e.lo").filter("hi <> lo").distinct()

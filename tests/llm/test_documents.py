@@ -78,6 +78,11 @@ def test_one_document_per_group_with_null_and_repeated_ids(spark):
     assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", None), ("b", 7), ("c", None), ("d", 7)]
 
 
+def test_near_duplicates_broadcast_no_table(spark):
+    found = simhash.near_duplicates(frame(spark, list(enumerate(ODD))))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates_of_nothing(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
