@@ -13,7 +13,7 @@ from glowgrid.session import apply_job_conf
 
 # Bytes and rows that one Arrow batch hands to Python at most (a single longer
 # text makes a batch of its own). A batch is held in memory whole.
-BATCH_BYTES = "16m"
+BATCH_BYTES = "4m"
 BATCH_ROWS = 2048
 PART_ROWS = 512
 PART_BYTES = 1 << 20

@@ -26,6 +26,10 @@ SEED = 42
 # Fingerprints of one bucket compared in one task; larger buckets are cut
 # into blocks and every pair of blocks is compared.
 BLOCK = 1024
+# Fingerprints of a block compared with the whole block at once, and numbers
+# collected before links are handed on; both bound memory.
+SLICE = 128
+LINKS_AT_ONCE = 1 << 17
 # Shingles whose votes are counted at once, which bounds memory on long texts.
 CHUNK = 255 * 256
 
@@ -88,10 +92,19 @@ def _block_links(members: list, radius: int) -> list[int]:
         return [a, b] if ((int(a) ^ int(b)) & 0xFFFFFFFFFFFFFFFF).bit_count() <= radius else []
     v = np.unique(np.asarray(members, np.int64))
     x = v.view(np.uint64)
-    i, j = np.nonzero(np.bitwise_count(x[:, None] ^ x[None, :]) <= radius)
-    label = local_components(len(v), i, j)
-    other = np.flatnonzero(label != np.arange(len(v)))
-    return np.column_stack((v[other], v[label[other]])).ravel().tolist()
+    # A slice of members is compared with all at a time, and its links are reduced to one for each member, as nearly all pairs may be linked.
+    links = [np.zeros((0, 2), np.int64)]
+    for at in range(0, len(v), SLICE):
+        i, j = np.nonzero(np.bitwise_count(x[at : at + SLICE, None] ^ x[None, :]) <= radius)
+        links.append(_moved(local_components(len(v), i + at, j)))
+    a, b = np.concatenate(links).T
+    return v[_moved(local_components(len(v), a, b))].ravel().tolist()
+
+
+def _moved(label: np.ndarray) -> np.ndarray:
+    """Pairs (position, label) of the positions that are not their own label."""
+    other = np.flatnonzero(label != np.arange(len(label)))
+    return np.column_stack((other, label[other]))
 
 
 def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
@@ -115,8 +128,12 @@ def link_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            flat = [x for members in batch["members"] for x in _block_links(members, radius)]
-            yield pd.DataFrame(np.array(flat, np.int64).reshape(-1, 2), columns=["a", "b"])
+            flat: list[int] = []
+            for n, members in enumerate(batch["members"], 1):
+                flat += _block_links(members, radius)
+                if len(flat) >= LINKS_AT_ONCE or n == len(batch):
+                    yield pd.DataFrame(np.array(flat, np.int64).reshape(-1, 2), columns=["a", "b"])
+                    flat = []
 
     return placed.select("members").mapInPandas(links, "a bigint, b bigint").distinct()
 

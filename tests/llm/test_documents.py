@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -83,6 +84,17 @@ def test_near_duplicates_broadcast_no_table(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_block_of_near_copies_is_linked_in_little_memory():
+    # Made-up fingerprints that all lie within four bits of each other.
+    prints = [1 << a | 1 << b for a, b in itertools.combinations(range(63), 2)]
+    tracemalloc.start()
+    links = simhash._block_links(prints, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(links[::2]) == sorted(prints)[1:] and set(links[1::2]) == {min(prints)}
+    assert peak < 30e6
+
+
 def test_near_duplicates_of_nothing(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
