@@ -242,7 +242,7 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
         # itself) bounds the k-th nearest valid candidate.
         others = F.filter(F.arrays_zip(F.col("_pd").alias("d"), F.lit(ids).alias("pid")),
                           lambda z: z["pid"] != F.col("probe_id"))
-        kth = F.element_at(F.array_sort(F.transform(others, lambda z: z["d"])), k)
+        kth = F.try_element_at(F.array_sort(F.transform(others, lambda z: z["d"])), F.lit(k))
         q = q.withColumn("_bound", F.coalesce(kth, F.lit(float("inf"))))
     elif bound is None:
         q = q.withColumn("_bound", F.lit(float("inf")))

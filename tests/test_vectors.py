@@ -115,3 +115,11 @@ def test_neighbours_of_many_equal_vectors_are_the_first_by_id_and_sent_once_per_
     got = sorted((r.probe_id, r.embedding_id) for r in found)
     want = [(f"c{i:03d}", f"e{j:03d}") for i in range(300) for j in [j for j in range(i % 12, 300, 12) if j != i][:3]]
     assert got == want
+
+
+def test_best_match_without_threshold_when_pivots_are_fewer_than_matches(spark):
+    # Made-up gallery so small that its only pivot is one of the probes.
+    gallery = spark.createDataFrame([(f"e{i}", f"c{i}", [1.0, i / 10]) for i in range(5)], "embedding_id string, customer_id string, vec array<double>")
+    probes = gallery.select(gallery.embedding_id.alias("probe_id"), "vec")
+    found = nearest(probes, gallery, "cosine", 1, None, exclude_self=True).collect()
+    assert {r.probe_id: r.embedding_id for r in found} == {"e0": "e1", "e1": "e2", "e2": "e3", "e3": "e4", "e4": "e3"}
