@@ -64,11 +64,14 @@ def csv_load_audit(spark: SparkSession, base_dir: str, work_dir: str | None = No
         write_csv_table(src, f"{root}/{t}")
         loaded, rejected = read_csv_table(spark, f"{root}/{t}", t)
         norm = Q.null_tokens_to_null(src)
-        diff = loaded.exceptAll(norm).count() + norm.exceptAll(loaded).count()
+        # One pass counts each distinct row on both sides, so that the files are not parsed again for every figure.
+        both = norm.select("*", F.lit(1).alias("_side")).union(loaded.select("*", F.lit(-1).alias("_side")))
+        found = (both.groupBy(*norm.columns).agg(F.sum("_side").alias("_surplus"), F.count_if(F.col("_side") < 0).alias("_loaded"))
+                 .agg(F.coalesce(F.sum("_loaded"), F.lit(0)).alias("loaded"), F.count_if(F.col("_surplus") != 0).alias("unequal")).first())
         row = spark.range(1).select(
             F.lit(t).alias("table_name"), F.lit(src.count()).alias("rows_written"),
-            F.lit(loaded.count()).alias("rows_loaded"), F.lit(rejected.count()).alias("rows_rejected"),
-            F.lit(diff == 0).alias("round_trip_equal"))
+            F.lit(found.loaded).alias("rows_loaded"), F.lit(rejected.count()).alias("rows_rejected"),
+            F.lit(found.unequal == 0).alias("round_trip_equal"))
         out = row if out is None else out.unionByName(row)
     return out
 
