@@ -12,8 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glowgrid.functions.vectors import l2_distance, vector_status
-from glowgrid.operators.knn import nearest
+from glowgrid.functions.vectors import vector_status
+from glowgrid.operators.knn import nearest, nearest_in_clusters
 from glowgrid.operators.topk import top_k_per_group
 from glowgrid.session import materialize, publish
 
@@ -57,6 +57,12 @@ def identify(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshol
     """
     gallery = identify_gallery(faces, customers, dim)
     found = nearest(probes.select("probe_id", "vec"), gallery, "l2", k, threshold)
+    return _identified(found, probes, customers, threshold, k, no_confidence_at)
+
+
+def _identified(found: DataFrame | None, probes: DataFrame, customers: DataFrame, threshold: float, k: int,
+                no_confidence_at: float) -> DataFrame:
+    """Ranked matches with name, match level and confidence, from the nearest vectors found."""
     if found is None:
         return _empty_identify(probes)
     d = found.withColumnRenamed("score", "dist").filter(F.col("dist") < threshold)
@@ -236,41 +242,16 @@ def with_inactive_deactivated(faces: DataFrame, customers: DataFrame) -> DataFra
 
 
 def identify_approx(probes: DataFrame, faces: DataFrame, customers: DataFrame, threshold: float = 0.55,
-                    k: int = 5, dim: int = DIM, bucket_length: float = 2.0, tables: int = 12,
-                    seed: int = 7, no_confidence_at: float = 1.0) -> DataFrame:
-    """Two-stage identification: LSH candidates, then exact distance and the rules of :func:`identify`.
+                    k: int = 5, dim: int = DIM, visits: int = 16, no_confidence_at: float = 1.0) -> DataFrame:
+    """Two-stage identification: candidates from nearby clusters, then exact distance and the rules of :func:`identify`.
 
-    Stage one is Spark ML's random-projection LSH similarity join, which
-    compares only vectors that share a hash bucket; stage two recomputes the
-    exact double-precision distance of each candidate pair.
+    Stage one groups the gallery by direction and picks, per probe, the
+    vectors of the ``visits`` nearest groups; stage two computes the exact
+    double-precision distance to those alone.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    def features(df):
-        # Unusable rows are filtered out before the join; the guard only keeps the hashing total
-        # if the optimizer evaluates it before that filter.
-        safe = F.when(vector_status("vec", dim) == "ok", F.col("vec")).otherwise(
-            F.array_repeat(F.lit(0.0).cast("float"), dim))
-        return df.withColumn("features", array_to_vector(safe))
-
-    gallery = features(identify_gallery(faces, customers, dim))
-    q = features(probes.select("probe_id", "vec"))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=tables, seed=seed)
-    model = lsh.fit(gallery)
-    cand = model.approxSimilarityJoin(q, gallery, threshold * 1.5, distCol="_approx")
-    pairs = cand.select(F.col("datasetA.probe_id").alias("probe_id"), F.col("datasetA.vec").alias("vec"),
-                        F.col("datasetB.embedding_id").alias("embedding_id"),
-                        F.col("datasetB.customer_id").alias("customer_id"), F.col("datasetB.vec").alias("g_vec"))
-    d = pairs.withColumn("dist", l2_distance("vec", "g_vec")).filter(F.col("dist") < threshold)
-    top = top_k_per_group(d, ["probe_id"], [F.col("dist"), F.col("embedding_id")], k)
-    names = customers.select("customer_id", "first_name")
-    return top.join(names, "customer_id", "left").select(
-        "probe_id", F.col("rank").cast("int"), "customer_id", "embedding_id", "first_name",
-        F.round("dist", 4).alias("distance"),
-        F.when(F.col("dist") < 0.40, "high").otherwise("medium").alias("match_level"),
-        F.round(F.greatest(F.lit(0.0), 1 - F.col("dist") / no_confidence_at), 4).alias("confidence"))
+    gallery = materialize(identify_gallery(faces, customers, dim).distinct(), "face-gallery")
+    found = nearest_in_clusters(probes.select("probe_id", "vec").distinct(), gallery, k, threshold, visits)
+    return _identified(found, probes, customers, threshold, k, no_confidence_at)
 
 
 def pair_recall(found: DataFrame, exact: DataFrame) -> DataFrame:

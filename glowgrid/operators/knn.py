@@ -33,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 # Ship this module's functions with the UDFs themselves, so executors need
 # no installed copy of the package.
@@ -81,6 +81,26 @@ def pivot_distance_udf(pivots: np.ndarray, metric: str):
     return dist
 
 
+def nearest_pivots_udf(pivots: np.ndarray, count: int = 1, sizes: np.ndarray | None = None, at_least: int = 0):
+    """pandas UDF: the ``count`` pivots nearest to each vector in direction, the nearest first.
+
+    With the ``sizes`` of their clusters, more follow until these hold ``at_least`` vectors.
+    """
+    piv = np.nan_to_num(_unit(pivots))
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def order(vecs: pd.Series) -> pd.Series:
+        if len(vecs) == 0:
+            return pd.Series([], dtype=object)
+        near = np.argsort(-(_matrix(vecs) @ piv.T), axis=1, kind="stable")
+        counts = np.full(len(near), count)
+        if sizes is not None:
+            counts = np.maximum(counts, (np.cumsum(sizes[near], axis=1) < at_least).sum(axis=1) + 1)
+        return pd.Series([row[:n] for row, n in zip(near, counts)])
+
+    return order
+
+
 @F.pandas_udf(DoubleType())
 def pair_l2(a: pd.Series, b: pd.Series) -> pd.Series:
     """Euclidean distance of paired vectors in double precision."""
@@ -228,10 +248,7 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
          .withColumn("cluster", F.array_position("_pd", F.col("_dmin")) - 1).drop("_pd"))
     stats = g.groupBy("cluster").agg(F.max("_dmin").alias("radius"), F.count("*").alias("n")).collect()
     radius = {r["cluster"]: float(r["radius"]) for r in stats}
-    salts = {r["cluster"]: max(1, math.ceil(r["n"] / block_rows)) for r in stats}
-    salt_map = F.create_map(*[x for c, n in salts.items() for x in (F.lit(c), F.lit(n))])
     rad_map = F.create_map(*[x for c, r in radius.items() for x in (F.lit(c), F.lit(r))])
-    g = g.withColumn("salt", F.pmod(F.xxhash64("embedding_id"), salt_map[F.col("cluster")])).drop("_dmin")
     q = probes.withColumn("_pd", pdist("vec"))
     if metric == "cosine":
         bound = None if threshold is None else math.sqrt(max(0.0, 2 - 2 * threshold))
@@ -251,10 +268,40 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
     keep = ["probe_id", "vec"] + (["owner"] if exclude_owner else [])
     visits = (q.select(*keep, "_bound", F.posexplode("_pd").alias("cluster", "_dq"))
               .filter(F.col("_dq") - rad_map[F.col("cluster")] <= F.col("_bound") + SLACK)
-              .select(*keep, "cluster", F.explode(F.sequence(F.lit(0), salt_map[F.col("cluster")] - 1)).alias("salt")))
+              .select(*keep, "cluster"))
     if not exclude_owner:
         visits = visits.withColumn("owner", F.lit(None).cast("string"))
     scorer = _block_scorer(metric, k, threshold, exclude_self, exclude_owner)
+    return _score_in_blocks(scorer, visits, g, {r["cluster"]: r["n"] for r in stats}, n_probes, block_rows)
+
+
+def nearest_in_clusters(probes: DataFrame, gallery: DataFrame, k: int = 5, threshold: float | None = None,
+                        visits: int = 16, candidates: int = 10, block_rows: int = BLOCK_ROWS,
+                        max_pivots: int = 256) -> DataFrame | None:
+    """The k nearest of each probe's candidates by distance: (probe_id, embedding_id, customer_id, score).
+
+    A probe's candidates are the gallery vectors of the ``visits`` clusters
+    that lie nearest to its direction, and of further ones until there are
+    ``candidates``. Nearby vectors in other clusters are missed, so unlike
+    :func:`nearest` this is not exact; scores are.
+    """
+    n_gallery, n_probes = gallery.count(), probes.count()
+    ids, pivots = choose_pivots(gallery, min(max_pivots, math.isqrt(n_gallery) + 1))
+    if not ids:
+        return None
+    g = gallery.withColumn("cluster", nearest_pivots_udf(pivots)("vec")[0])
+    sizes = {r["cluster"]: r["count"] for r in g.groupBy("cluster").count().collect()}
+    near = nearest_pivots_udf(pivots, visits, np.array([sizes.get(c, 0) for c in range(len(ids))]), candidates)
+    visited = probes.select("probe_id", "vec", F.lit(None).cast("string").alias("owner"), F.explode(near("vec")).alias("cluster"))
+    return _score_in_blocks(_block_scorer("l2", k, threshold, False, False), visited, g, sizes, n_probes, block_rows)
+
+
+def _score_in_blocks(scorer, visits: DataFrame, g: DataFrame, sizes: dict[int, int], n_probes: int,
+                     block_rows: int) -> DataFrame:
+    """Score every probe against the gallery vectors ``g`` of the clusters it visits, by blocks of both sides."""
+    salt_map = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(max(1, math.ceil(n / block_rows))))])
+    g = g.withColumn("salt", F.pmod(F.xxhash64("embedding_id"), salt_map[F.col("cluster")]))
+    visits = visits.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_map[F.col("cluster")] - 1)))
     # Probes are cut into blocks too, so a group never holds more than about
     # block_rows probes and block_rows gallery rows: gallery blocks are sent to
     # every probe block, probe rows to the gallery blocks they may match.

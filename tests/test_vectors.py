@@ -7,7 +7,7 @@ import pytest
 
 from glowgrid.functions.vectors import vector_status
 from glowgrid.operators import faces as FA
-from glowgrid.operators.knn import nearest
+from glowgrid.operators.knn import nearest, nearest_in_clusters
 
 
 def _frames(spark, n=300, dim=16, seed=3):
@@ -97,6 +97,19 @@ def test_two_stage_identification_returns_what_the_exact_one_does(spark):
         assert sorted(found.collect()) == sorted(exact.collect())
 
 
+def test_two_stage_search_compares_a_probe_with_nearby_clusters_only(spark):
+    # Made-up gallery: 20 vectors around each of 20 axes; every 40th is a probe too.
+    rng = np.random.default_rng(4)
+    base = np.repeat(np.eye(20), 20, axis=0) + 0.05 * rng.normal(size=(400, 20))
+    gallery = spark.createDataFrame([(f"e{i:03d}", f"c{i}", v.tolist()) for i, v in enumerate(base)], "embedding_id string, customer_id string, vec array<float>")
+    probes = spark.createDataFrame([(f"q{i}", base[i].tolist()) for i in range(0, 400, 40)], "probe_id string, vec array<float>")
+    compared = {}
+    for r in nearest_in_clusters(probes, gallery, k=400, visits=1, candidates=10).collect():
+        compared.setdefault(r.probe_id, []).append((r.score, r.embedding_id))
+    assert {p: min(found)[1] for p, found in compared.items()} == {f"q{i}": f"e{i:03d}" for i in range(0, 400, 40)}
+    assert all(10 <= len(found) <= 200 for found in compared.values())
+
+
 def test_recall_counts_the_exact_pairs_that_were_found(spark):
     pairs = "probe_id string, embedding_id string"
     exact = spark.createDataFrame([("q1", "e1"), ("q1", "e2"), ("q2", "e1"), ("q3", "e3")], pairs)
