@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,8 @@ SLACK = 1e-6
 # blocks have BLOCK_ROWS rows, and then their number does.
 GROUPS = 64
 BLOCK_ROWS = 49152
-# Scores of one matrix product, and pairs scored again at once.
-SCORES_AT_ONCE = 1 << 22
+# Scores of one matrix product, and pairs scored again or vectors scaled at once.
+SCORES_AT_ONCE = 1 << 21
 PAIRS_AT_ONCE = 1 << 13
 
 
@@ -133,9 +134,29 @@ def choose_pivots(gallery: DataFrame, count: int, vec: str = "vec") -> tuple[lis
 KNN_SCHEMA = "probe_id string, embedding_id string, customer_id string, score double"
 
 
-def _vectors(rows: pa.Table) -> np.ndarray:
-    """The vectors of a table's rows as a matrix that shares the table's memory."""
-    return pa.concat_arrays(rows["vec"].chunks).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+def _sides(batches: Iterator[pa.RecordBatch]) -> list[tuple[pa.Array, pa.Array, np.ndarray]]:
+    """Ids, owners and vectors (as a matrix) of a group's probes and of its gallery rows.
+
+    Each batch is let go once its rows are sorted out, so the group is held once.
+    """
+    parts = [], []
+    for batch in batches:
+        for side, rows in enumerate(parts):
+            rows.append(batch.filter(pc.equal(batch["side"], side)))
+    sides = []
+    for rows in parts:
+        ids, owners, vecs = (pa.concat_arrays([r[name] for r in rows]) for name in ("row_id", "owner", "vec"))
+        rows.clear()
+        sides.append((ids, owners, vecs.flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1 if len(ids) else 0)))
+    return sides
+
+
+def _unit_single(x: np.ndarray) -> np.ndarray:
+    """Unit vectors in single precision, scaled in double precision a slice at a time."""
+    out = np.empty(x.shape, dtype=np.float32)
+    for at in range(0, len(x), PAIRS_AT_ONCE):
+        out[at:at + PAIRS_AT_ONCE] = _unit(x[at:at + PAIRS_AT_ONCE].astype(np.float64))
+    return out
 
 
 def _pair_scores(metric: str, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -146,7 +167,7 @@ def _pair_scores(metric: str, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(((x - y) ** 2).sum(axis=1))
 
 
-def _equal_keys(a: pa.ChunkedArray, b: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def _equal_keys(a: pa.Array, b: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Positions (i, j) of all equal values a[i] = b[j], in the order of i."""
     left = pd.DataFrame({"key": a.to_pandas(), "i": np.arange(len(a))})
     both = left.merge(pd.DataFrame({"key": b.to_pandas(), "j": np.arange(len(b))}), on="key")
@@ -162,22 +183,21 @@ def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bo
     among the k best, allowing for the product's rounding, is scored again
     pair by pair in double precision; ties go to the smaller embedding_id.
     """
-    def score(group: pa.Table) -> pa.Table:
-        probes = group.filter(pc.equal(group["side"], 0))
-        gallery = group.filter(pc.equal(group["side"], 1)).sort_by("row_id")
-        if not len(probes) or not len(gallery):
-            return pa.table([pa.array([], t) for t in (pa.string(), pa.string(), pa.string(), pa.float64())],
-                            ["probe_id", "embedding_id", "customer_id", "score"])
-        p, g = _vectors(probes), _vectors(gallery)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (probe_ids, probe_owners, p), (ids, owners, g) = _sides(batches)
+        if not len(p) or not len(g):
+            return
+        place = np.empty(len(g), dtype=np.int64)
+        place[pc.sort_indices(ids).to_numpy()] = np.arange(len(g))
         if metric == "cosine":
-            # Unit vectors in single precision, which halves time and memory of the product.
-            right = _unit(g.astype(np.float64)).astype(np.float32)
+            # Single precision halves time and memory of the product.
+            right = _unit_single(g)
             slack, least = (p.shape[1] + 8) * 2.0 ** -23, threshold
         else:
-            right = g.astype(np.float64)
-            g2 = (right * right).sum(axis=1)
+            g = right = g.astype(np.float64)
+            g2 = np.einsum("ij,ij->i", right, right)
             least = None if threshold is None else -threshold * threshold
-        excluded = [_equal_keys(probes[key], gallery[key]) for key, wanted in (("row_id", exclude_self), ("owner", exclude_owner)) if wanted]
+        excluded = [_equal_keys(*keys) for keys, wanted in (((probe_ids, ids), exclude_self), ((probe_owners, owners), exclude_owner)) if wanted]
         found = []
         step = max(1, SCORES_AT_ONCE // len(g))
         for at in range(0, len(p), step):
@@ -204,13 +224,13 @@ def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bo
             i, j = i[real], j[real]
             exact = np.concatenate([np.zeros(0), *(_pair_scores(metric, left[i[x:x + PAIRS_AT_ONCE]], g[j[x:x + PAIRS_AT_ONCE]])
                                                    for x in range(0, len(i), PAIRS_AT_ONCE))])
-            order = np.lexsort((j, -exact if metric == "cosine" else exact, i))
+            order = np.lexsort((place[j], -exact if metric == "cosine" else exact, i))
             first = np.searchsorted(i, i)  # i is in order, and stays so
             order = order[np.arange(len(i)) - first < k]
             found.append((i[order] + at, j[order], exact[order]))
         i, j, exact = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"probe_id": probes["row_id"].take(pa.array(i)), "embedding_id": gallery["row_id"].take(pa.array(j)),
-                         "customer_id": gallery["owner"].take(pa.array(j)), "score": pa.array(exact)})
+        yield pa.record_batch({"probe_id": probe_ids.take(pa.array(i)), "embedding_id": ids.take(pa.array(j)),
+                               "customer_id": owners.take(pa.array(j)), "score": pa.array(exact)})
 
     return score
 
@@ -266,7 +286,9 @@ def nearest(probes: DataFrame, gallery: DataFrame, metric: str = "l2", k: int =
     else:
         q = q.withColumn("_bound", F.lit(float(bound)))
     keep = ["probe_id", "vec"] + (["owner"] if exclude_owner else [])
-    visits = (q.select(*keep, "_bound", F.posexplode("_pd").alias("cluster", "_dq"))
+    # The outer form, as Spark checks the array of the plain one beforehand, and
+    # computes all distances a second time for it, in a second Python worker.
+    visits = (q.select(*keep, "_bound", F.posexplode_outer("_pd").alias("cluster", "_dq"))
               .filter(F.col("_dq") - rad_map[F.col("cluster")] <= F.col("_bound") + SLACK)
               .select(*keep, "cluster"))
     if not exclude_owner:
