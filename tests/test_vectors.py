@@ -138,7 +138,7 @@ def test_best_match_without_threshold_when_pivots_are_fewer_than_matches(spark):
     assert {r.probe_id: r.embedding_id for r in found} == {"e0": "e1", "e1": "e2", "e2": "e3", "e3": "e4", "e4": "e3"}
 
 
-@pytest.mark.parametrize("metric, threshold", [("cosine", 0.1)])
+@pytest.mark.parametrize("metric, threshold", [("cosine", 0.1), ("l2", 9.0)])
 def test_vectors_of_each_side_are_compared_with_the_pivots_once(spark, metric, threshold):
     gallery = spark.createDataFrame([(f"e{i}", f"c{i}", [1.0, i / 10]) for i in range(5)], "embedding_id string, customer_id string, vec array<double>")
     found = nearest(gallery.select(gallery.embedding_id.alias("probe_id"), "vec"), gallery, metric, 2, threshold)
