@@ -179,9 +179,10 @@ def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bo
     """Score every probe of a group against the group's gallery vectors, and keep the k best of each.
 
     A matrix product rates a slice of the probes against all vectors at a
-    time (``nearness``: cosine, or minus the squared distance). What can be
-    among the k best, allowing for the product's rounding, is scored again
-    pair by pair in double precision; ties go to the smaller embedding_id.
+    time (``nearness``: cosine, or the probe's squared length minus the
+    squared distance). What can be among the k best, allowing for the
+    product's rounding, is scored again pair by pair in double precision;
+    ties go to the smaller embedding_id.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (probe_ids, probe_owners, p), (ids, owners, g) = _sides(batches)
@@ -189,14 +190,18 @@ def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bo
             return
         place = np.empty(len(g), dtype=np.int64)
         place[pc.sort_indices(ids).to_numpy()] = np.arange(len(g))
+        # Single precision halves time and memory of the product.
+        rounding = (p.shape[1] + 8) * 2.0 ** -23
         if metric == "cosine":
-            # Single precision halves time and memory of the product.
             right = _unit_single(g)
-            slack, least = (p.shape[1] + 8) * 2.0 ** -23, threshold
+            slack, least = rounding, threshold
         else:
-            g = right = g.astype(np.float64)
-            g2 = np.einsum("ij,ij->i", right, right)
-            least = None if threshold is None else -threshold * threshold
+            p2, g2 = (np.einsum("ij,ij->i", x, x, dtype=np.float64) for x in (p, g))
+            single = threshold is not None and rounding * (p2.max() + g2.max()) < 0.01 * threshold * threshold
+            if not single:  # Its rounding would hide which of such long vectors are near.
+                rounding = 1e-12
+            right = g.astype(np.float32 if single else np.float64, copy=False)
+            lengths = g2.astype(right.dtype)
         excluded = [_equal_keys(*keys) for keys, wanted in (((probe_ids, ids), exclude_self), ((probe_owners, owners), exclude_owner)) if wanted]
         found = []
         step = max(1, SCORES_AT_ONCE // len(g))
@@ -205,11 +210,10 @@ def _block_scorer(metric: str, k: int, threshold: float | None, exclude_self: bo
             if metric == "cosine":
                 nearness = _unit(left).astype(np.float32) @ right.T
             else:
-                p2 = (left * left).sum(axis=1)
-                nearness = 2.0 * left @ right.T
-                nearness -= g2
-                nearness -= p2[:, None]
-                slack = 1e-12 * (p2 + g2.max())
+                nearness = (2.0 * left).astype(right.dtype, copy=False) @ right.T
+                nearness -= lengths
+                slack = rounding * (p2[at:at + step] + g2.max())
+                least = None if threshold is None else p2[at:at + step] - threshold * threshold
             for i, j in excluded:
                 here = slice(*np.searchsorted(i, (at, at + step)))
                 nearness[i[here] - at, j[here]] = -np.inf

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from glowgrid.functions.vectors import vector_status
 from glowgrid.operators import faces as FA
-from glowgrid.operators.knn import nearest, nearest_in_clusters
+from glowgrid.operators.knn import _block_scorer, nearest, nearest_in_clusters
 
 
 def _frames(spark, n=300, dim=16, seed=3):
@@ -143,3 +146,41 @@ def test_vectors_of_each_side_are_compared_with_the_pivots_once(spark, metric, t
     gallery = spark.createDataFrame([(f"e{i}", f"c{i}", [1.0, i / 10]) for i in range(5)], "embedding_id string, customer_id string, vec array<double>")
     found = nearest(gallery.select(gallery.embedding_id.alias("probe_id"), "vec"), gallery, metric, 2, threshold)
     assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 2
+
+
+def _group(probes, gallery):
+    """A group of the search as it reaches the scorer: probes (side 0) and gallery rows (side 1) in one batch."""
+    vecs = np.concatenate([probes, gallery]).astype(np.float32)
+    names = [f"q{i}" for i in range(len(probes))] + [f"e{i:06d}" for i in range(len(gallery))]
+    return pa.record_batch({"side": pa.array([0] * len(probes) + [1] * len(gallery)), "row_id": pa.array(names), "owner": pa.array(names),
+                            "vec": pa.ListArray.from_arrays(np.arange(len(vecs) + 1, dtype=np.int32) * vecs.shape[1], vecs.ravel())})
+
+
+def test_distance_search_takes_less_memory_than_a_copy_of_the_gallery_vectors():
+    # Made-up gallery of unit vectors; the probes are 40 of them, slightly moved.
+    rng = np.random.default_rng(6)
+    gallery = rng.normal(size=(48000, 128)).astype(np.float32)
+    gallery /= np.linalg.norm(gallery, axis=1, keepdims=True)
+    group = _group(gallery[:40] + np.float32(0.01), gallery)
+    tracemalloc.start()
+    found = pa.Table.from_batches(_block_scorer("l2", 5, 0.55, False, False)(iter([group])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["embedding_id"].to_pylist() == [f"e{i:06d}" for i in range(40)]
+    assert peak < gallery.nbytes
+
+
+@pytest.mark.parametrize("offset", [0, 3, 1000, 1e18])
+@pytest.mark.parametrize("threshold", [None, 0.55])
+def test_distance_search_is_exact_for_short_and_long_vectors(offset, threshold):
+    # Made-up vectors around one point: the farther it lies from zero, the more digits a distance needs.
+    rng = np.random.default_rng(7)
+    gallery = (offset + 0.12 * rng.normal(size=(500, 16))).astype(np.float32)
+    probes = (offset + 0.12 * rng.normal(size=(30, 16))).astype(np.float32)
+    found = pa.Table.from_batches(_block_scorer("l2", 7, threshold, False, False)(iter([_group(probes, gallery)]))).to_pylist()
+    want = []
+    for i, v in enumerate(probes.astype(np.float64)):
+        d = np.sqrt(((gallery.astype(np.float64) - v) ** 2).sum(axis=1))
+        near = [j for j in np.argsort(d, kind="stable")[:7] if threshold is None or d[j] < threshold]
+        want += [(f"q{i}", f"e{j:06d}", d[j]) for j in near]
+    assert [(r["probe_id"], r["embedding_id"], r["score"]) for r in found if threshold is None or r["score"] < threshold] == want
